@@ -231,3 +231,257 @@ def asset_crew(spark, folder):
 
 def assets_by_site(spark, folder):
     return views.assets_by_site(_t(spark, folder).assets)
+
+
+# --- audit trail, numbering, board -------------------------------------------
+
+def backfill_order_history(spark, folder):
+    """Rebuilt order status paths with evenly spaced times."""
+    from plantpulse.operators import history
+    return history.backfill_order_history(_t(spark, folder).work_orders, AS_OF)
+
+
+def backfill_permit_history(spark, folder):
+    """Rebuilt permit milestone events."""
+    from plantpulse.operators import history
+    t = _t(spark, folder)
+    return history.backfill_permit_history(t.permits, t.work_orders)
+
+
+def reconcile_status_history(spark, folder):
+    """Orders whose status disagrees with their audit trail."""
+    from plantpulse.operators import history
+    t = _t(spark, folder)
+    return history.reconcile_status_history(t.work_orders, t.status_history)
+
+
+def assign_numbers(spark, folder):
+    """Ids and numbers for the order-creation commands, continuing the stored sequences."""
+    from plantpulse.operators import history
+    t = _t(spark, folder)
+    creates = t.commands.dropDuplicates(["seq"]).where(F.col("action") == "CREATE_ORDER").select("seq", "ts")
+    existing = t.work_orders.select("order_id", "number")
+    return history.assign_numbers(creates, existing, "WO", 6).select("seq", "order_id", "number")
+
+
+def permit_board(spark, folder):
+    """Permits in four workflow lanes."""
+    from plantpulse.operators import history
+    t = _t(spark, folder)
+    listed = views.list_permits(views.enrich_permits_full(t.permits, t.work_orders, t.users), AS_OF)
+    return history.permit_board(listed, finished_limit=12)
+
+
+# --- load-test statistics ----------------------------------------------------
+
+def latency_summary(spark, folder):
+    from plantpulse.operators import latency
+    return latency.latency_summary(_t(spark, folder).request_log)
+
+
+def top_statements(spark, folder):
+    from plantpulse.operators import latency
+    return latency.top_statements(_t(spark, folder).request_log, k=10)
+
+
+def rolling_latency(spark, folder):
+    from plantpulse.operators import latency
+    return latency.rolling_latency(_t(spark, folder).request_log, n=30)
+
+
+def approx_latency_quantiles(spark, folder):
+    from plantpulse.operators import latency
+    return latency.approx_latency_quantiles(_t(spark, folder).request_log)
+
+
+def windowed_throughput(spark, folder):
+    from plantpulse.operators import latency
+    return latency.windowed_throughput(_t(spark, folder).request_log, width_seconds=10)
+
+
+# --- data quality ------------------------------------------------------------
+
+def check_values(spark, folder):
+    from plantpulse.operators import quality
+    t = _t(spark, folder)
+    return quality.check_values(t.work_orders, t.permits, t.users, t.lockouts, t.status_history)
+
+
+def check_unique(spark, folder):
+    from plantpulse.operators import quality
+    t = _t(spark, folder)
+    return quality.check_unique(t.users, t.work_orders, t.permits, t.lockouts)
+
+
+def check_references(spark, folder):
+    from plantpulse.operators import quality
+    t = _t(spark, folder)
+    return quality.check_references(t.assets, t.users, t.work_orders, t.permits, t.lockouts, t.status_history)
+
+
+def check_approvals(spark, folder):
+    from plantpulse.operators import quality
+    t = _t(spark, folder)
+    return quality.check_approvals(t.permits, t.users)
+
+
+def data_quality_audit(spark, folder):
+    """All audits in one violation table, written as a stored table; per-rule counts are logged."""
+    from plantpulse.operators import quality
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    found = quality.data_quality_audit(t.assets, t.users, t.work_orders, t.permits, t.lockouts, t.status_history)
+    store = TableStore(spark, work_folder(spark, "quality"))
+    return store.write("violations", found)
+
+
+# --- snapshots, merges and storage ------------------------------------------
+
+def current_order_state(spark, folder):
+    """Current order table folded from the extract: highest version per order."""
+    from plantpulse.operators import merge
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    store = TableStore(spark, work_folder(spark, "orders"))
+    stored = store.current("work_orders", t.work_orders.schema)
+    return store.write("work_orders", merge.merge_latest(stored, t.work_orders.dropDuplicates(), "order_id"))
+
+
+def current_permits(spark, folder):
+    """Current permit table folded from the extract: highest version per permit."""
+    from plantpulse.operators import merge
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    store = TableStore(spark, work_folder(spark, "permits"))
+    stored = store.current("permits", t.permits.schema)
+    return store.write("permits", merge.merge_latest(stored, t.permits.dropDuplicates(), "permit_id"))
+
+
+def evolve_permit_schema(spark, folder):
+    """Current permits read under the newer schema (lockout requirement defaults to false)."""
+    from plantpulse.operators import merge
+    from plantpulse.sources import schemas
+    from plantpulse.sources.tables import current_permits as cur_permits
+    t = _t(spark, folder)
+    evolved = merge.evolve_schema(cur_permits(t.permits), schemas.PERMITS, {"requires_lockout": False})
+    return evolved.select("permit_id", "order_id", "status", "version", "requires_lockout")
+
+
+def purge_load_test_rows(spark, folder):
+    """Delete load-test orders and their order history, rewriting both tables; report the counts."""
+    from plantpulse.operators import merge
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    store = TableStore(spark, work_folder(spark, "purge"))
+    tagged = t.work_orders.where(F.col("title").startswith("[LOAD]")).select("order_id").distinct()
+    tagged_ids = tagged.withColumn("_tag", F.lit(True))
+    o = t.work_orders.join(tagged_ids, "order_id", "left")
+    o_keep, o_gone = merge.delete_where(o, F.col("_tag"))
+    h = t.status_history.join(
+        tagged_ids.withColumnRenamed("order_id", "entity_id"), "entity_id", "left"
+    )
+    h_keep, h_gone = merge.delete_where(h, F.col("_tag") & (F.col("entity") == "ORDER"))
+    kept_o = store.write("work_orders", o_keep.select(*t.work_orders.columns))
+    kept_h = store.write("status_history", h_keep.select(*t.status_history.columns))
+    spark_ = spark
+    rows = [
+        ("work_orders", o_gone.count(), kept_o.count()),
+        ("status_history", h_gone.count(), kept_h.count()),
+    ]
+    return spark_.createDataFrame(rows, "table_name string, deleted_rows bigint, remaining_rows bigint")
+
+
+def table_inventory(spark, folder):
+    """Exact row counts of the operational tables and the derived tables they yield."""
+    from functools import reduce
+    from pyspark.sql import DataFrame as _DF
+    from plantpulse.sources import schemas
+    t = _t(spark, folder)
+    parts = []
+    for name in ["assets", "readings", "users", "work_orders", "permits", "lockouts", "status_history"]:
+        try:
+            df = t.table(name)
+        except Exception:
+            df = spark.createDataFrame([], schemas.OPERATIONAL[name])
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit("operational").alias("layer"), "row_count"))
+    h = _health(t)
+    derived = {
+        "daily_readings": health.daily_readings(t.readings),
+        "asset_health": h,
+        "site_kpis": health.site_kpis(t.assets, t.work_orders, h, AS_OF, updated_at=AS_OF),
+    }
+    for name, df in derived.items():
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit("derived").alias("layer"), "row_count"))
+    return reduce(_DF.unionByName, parts)
+
+
+def ingest_readings(spark, folder):
+    """Clean, de-duplicated readings written partitioned by day; unknown assets quarantined."""
+    from plantpulse.sources.ingest import READING_COLS, append_new, split_readings
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    root = work_folder(spark, "ingest")
+    clean, bad = split_readings(t.readings, t.assets)
+    append_new(clean, None, f"{root}/readings", READING_COLS + ["day"], partition_by=["day"])
+    append_new(bad, None, f"{root}/quarantine", READING_COLS + ["reason"])
+    stored = spark.read.parquet(f"{root}/readings")
+    # A second load of the same input adds nothing.
+    append_new(clean, stored, f"{root}/readings", READING_COLS + ["day"], partition_by=["day"])
+    return spark.read.parquet(f"{root}/readings").select(*READING_COLS, "day")
+
+
+def refresh_derived_tables(spark, folder):
+    """One refresh pass: upsert daily readings, health and KPIs; publish changed rows."""
+    from plantpulse.plans.refresh import refresh_pass
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    root = work_folder(spark, "refresh")
+    report = refresh_pass(t.readings, t.assets, t.work_orders, TableStore(spark, f"{root}/derived"),
+                          TableStore(spark, f"{root}/serving"), AS_OF)
+    return report.tables["site_kpis"]
+
+
+def publish_snapshot(spark, folder):
+    """Full copies of the registry and the three derived tables to the serving store."""
+    from plantpulse.plans.refresh import publish_snapshot as publish
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    t = _t(spark, folder)
+    serving = TableStore(spark, work_folder(spark, "serving"))
+    h = _health(t)
+    out = publish(serving, {
+        "assets": registry(t.assets),
+        "daily_readings": health.daily_readings(t.readings),
+        "asset_health": h,
+        "site_kpis": health.site_kpis(t.assets, t.work_orders, h, AS_OF, updated_at=AS_OF),
+    })
+    return out["assets"]
+
+
+def what_if_health(spark, folder):
+    """Health of the busiest registered asset if its last reading continued, scaled, for three hours."""
+    from plantpulse.operators import scenario
+    t = _t(spark, folder)
+    known = t.readings.join(t.assets.select("asset_id").distinct(), "asset_id", "left_semi")
+    busiest = known.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n")).orderBy(
+        F.desc("_n"), F.asc("asset_id")).limit(1).select("asset_id")
+    factors = {"vibration": 3.0, "temperature": 1.02, "pressure": 1.0, "current": 1.05}
+    extended = scenario.scenario_overlay(t.readings, busiest, factors, steps=18, step_minutes=10)
+    h = health.asset_health(extended, t.assets, t.work_orders, updated_at=AS_OF)
+    return h.join(busiest, "asset_id", "left_semi").select(
+        "asset_id", "health_score", "risk", "failure_prob_30d", "dominant_signal", "dominant_pct", "recommendation"
+    )
+
+
+def expected_profile(spark, folder):
+    """Nominal signal values on an asset x 10-minute grid over 30 days."""
+    from plantpulse.operators import scenario
+    start = datetime(2026, 5, 2, tzinfo=timezone.utc)
+    return scenario.expected_profile(registry(_t(spark, folder).assets), start, steps=4320, step_minutes=10)
