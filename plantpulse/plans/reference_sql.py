@@ -12,4 +12,8 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
 
 
 def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> self-contained DuckDB SQL over the input tables."""
+    raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    # The KPI statement reads the health result; give it the health statement as a CTE.
+    raw["site_kpis"] = f"WITH asset_health AS (\n{raw['asset_health']}\n)\nSELECT * FROM (\n{raw['site_kpis']}\n)"
+    return raw
