@@ -485,3 +485,11 @@ def expected_profile(spark, folder):
     from plantpulse.operators import scenario
     start = datetime(2026, 5, 2, tzinfo=timezone.utc)
     return scenario.expected_profile(registry(_t(spark, folder).assets), start, steps=4320, step_minutes=10)
+
+
+def learned_failure_risk(spark, folder):
+    """Model-predicted 30-day failure probability per monitored asset."""
+    from plantpulse.operators import risk_model
+    t = _t(spark, folder)
+    known = t.readings.join(t.assets.select("asset_id").distinct(), "asset_id", "left_semi")
+    return risk_model.learned_failure_risk(health.daily_readings(known), t.work_orders)
