@@ -7,6 +7,7 @@ lazy result DataFrame.  The operators themselves never read the clock.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from plantpulse.operators import health, metrics, views
 from plantpulse.sources.tables import Tables, registry
 
 AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
+log = logging.getLogger("plantpulse.jobs")
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -235,17 +237,32 @@ def assets_by_site(spark, folder):
 
 # --- audit trail, numbering, board -------------------------------------------
 
+def _append_history(spark, t: Tables, events: DataFrame, entity: str, entity_col: str, order: list[str]) -> None:
+    """Append backfilled events to a stored copy of the history with fresh event ids."""
+    from plantpulse.operators import history
+    from plantpulse.plans.store import TableStore
+    from plantpulse.session import work_folder
+    store = TableStore(spark, work_folder(spark, "history"))
+    rows = history.with_event_ids(events, t.status_history, entity, entity_col, order)
+    store.write("status_history", t.status_history.unionByName(rows))
+
+
 def backfill_order_history(spark, folder):
-    """Rebuilt order status paths with evenly spaced times."""
+    """Rebuilt order status paths with evenly spaced times, appended to the history table."""
     from plantpulse.operators import history
-    return history.backfill_order_history(_t(spark, folder).work_orders, AS_OF)
+    t = _t(spark, folder)
+    events = history.backfill_order_history(t.work_orders, AS_OF)
+    _append_history(spark, t, events, "ORDER", "order_id", ["order_id", "step"])
+    return events
 
 
 def backfill_permit_history(spark, folder):
-    """Rebuilt permit milestone events."""
+    """Rebuilt permit milestone events, appended to the history table."""
     from plantpulse.operators import history
     t = _t(spark, folder)
-    return history.backfill_permit_history(t.permits, t.work_orders)
+    events = history.backfill_permit_history(t.permits, t.work_orders)
+    _append_history(spark, t, events, "PERMIT", "permit_id", ["permit_id", "step"])
+    return events
 
 
 def reconcile_status_history(spark, folder):
@@ -333,7 +350,10 @@ def data_quality_audit(spark, folder):
     t = _t(spark, folder)
     found = quality.data_quality_audit(t.assets, t.users, t.work_orders, t.permits, t.lockouts, t.status_history)
     store = TableStore(spark, work_folder(spark, "quality"))
-    return store.write("violations", found)
+    stored = store.write("violations", found)
+    for r in stored.groupBy("check", "table_name", "rule").count().collect():
+        log.info("violations %s %s %s: %d", r["check"], r["table_name"], r["rule"], r["count"])
+    return stored
 
 
 # --- snapshots, merges and storage ------------------------------------------
@@ -445,6 +465,8 @@ def refresh_derived_tables(spark, folder):
     root = work_folder(spark, "refresh")
     report = refresh_pass(t.readings, t.assets, t.work_orders, TableStore(spark, f"{root}/derived"),
                           TableStore(spark, f"{root}/serving"), AS_OF)
+    for name, counts in report.changes.items():
+        log.info("refresh %s: %s", name, counts)
     return report.tables["site_kpis"]
 
 
