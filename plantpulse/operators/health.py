@@ -60,9 +60,9 @@ def _windows(readings: DataFrame, assets: DataFrame, signals, gap: timedelta, sp
     for s in signals:
         aggs.append(F.avg(F.when(F.col("_base"), exact(s.name))).cast("double").alias(f"baseline_{s.name}"))
         aggs.append(F.avg(F.when(F.col("_recent"), exact(s.name))).cast("double").alias(f"recent_{s.name}"))
-    wide = used.groupBy("asset_id").agg(*aggs)
-    # Assets whose every reading falls between the windows still get a row.
-    return ends.join(wide.drop("last_reading_at"), "asset_id", "left")
+    # The last reading itself always falls in the recent window, so every
+    # monitored asset has used rows and gets its row here.
+    return used.groupBy("asset_id").agg(*aggs)
 
 
 def _deviation(baseline: Column, recent: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.columns import count_where, exact, position_in, round_half_up, ts_lit
-from plantpulse.functions.ordering import global_positions
+from plantpulse.functions.ordering import global_positions, positions_within
 from plantpulse.functions.vocab import (
     ACTIVE_PERMIT,
     FINISHED_PERMIT,
@@ -389,11 +389,12 @@ def order_timeline(history: DataFrame, permits: DataFrame, orders: DataFrame, us
     pe = pe.join(ids, "order_id")
     cols = ["order_id", "event_id", "entity", "entity_id", "from_status", "to_status", "user_id", "created_at"]
     both = own.select(*cols).unionByName(pe.select(*cols))
-    w = Window.partitionBy("order_id").orderBy("created_at", "event_id")
-    return (
-        both.join(_names(users, "user_id", "user_name"), "user_id", "left")
-        .withColumn("position", F.row_number().over(w).cast("int"))
-        .select("order_id", "event_id", "entity", "entity_id", "from_status", "to_status", "user_name", "created_at", "position")
+    # Positions come from a distributed numbering, so an order with a very long
+    # trail is still numbered by many tasks.
+    named = both.join(_names(users, "user_id", "user_name"), "user_id", "left")
+    return positions_within(named, ["order_id"], [F.col("created_at"), F.col("event_id")]).select(
+        "order_id", "event_id", "entity", "entity_id", "from_status", "to_status", "user_name", "created_at",
+        F.col("position").cast("int").alias("position"),
     )
 
 
