@@ -147,7 +147,8 @@ def slowest_repairs(orders: DataFrame, k: int = 10) -> DataFrame:
         F.count_if(both).alias("_n"),
     ).select(
         "asset_id",
-        F.when(F.col("_n") > 0, (F.col("_us") / F.col("_n") / F.lit(3_600_000_000)).cast("double")).alias("mean_hours"),
+        # Exact integer sum, one double division: no decimal-scale truncation.
+        F.when(F.col("_n") > 0, F.col("_us").cast("double") / (F.col("_n") * F.lit(3_600_000_000.0))).alias("mean_hours"),
     )
     top = agg.orderBy(F.desc_nulls_first("mean_hours"), F.asc("asset_id")).limit(k)
     w = Window.orderBy(F.desc_nulls_first("mean_hours"), F.asc("asset_id"))

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+HEALTH_BASED = ("site_kpis", "risk_counts", "worst_assets", "asset_overview")
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
 
 
 def all_sql() -> dict[str, str]:
     """Query name -> self-contained DuckDB SQL over the input tables."""
     raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-    # The KPI statement reads the health result; give it the health statement as a CTE.
-    raw["site_kpis"] = f"WITH asset_health AS (\n{raw['asset_health']}\n)\nSELECT * FROM (\n{raw['site_kpis']}\n)"
+    # Statements that read the health result get the health statement as a CTE.
+    for name in HEALTH_BASED:
+        raw[name] = f"WITH asset_health AS (\n{raw['asset_health']}\n)\nSELECT * FROM (\n{raw[name]}\n)"
     return raw

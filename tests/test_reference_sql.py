@@ -33,6 +33,25 @@ CASES = {
     "reconcile_status_history": (jobs.reconcile_status_history, ["order_id"], ["status", "history_status", "events"]),
     "permit_readiness": (jobs.permit_readiness, ["permit_id"],
                          ["status", "active", "expired", "open_locks", "requires_lockout", "missing_lock", "can_start"]),
+    "users_by_role": (jobs.users_by_role, ["user_id"], ["name", "email", "role", "site", "position"]),
+    "filter_orders": (jobs.filter_orders, ["order_id"], ["number", "asset_id", "site", "status", "priority", "title", "opened_at"]),
+    "lookup_by_keys": (jobs.lookup_by_keys, ["order_id"], ["found", "number", "status", "asset_id"]),
+    "enrich_permits": (jobs.enrich_permits, ["permit_id"],
+                       ["number", "order_id", "order_number", "order_title", "asset_id", "site", "kind", "status",
+                        "requester_name", "approver_name", "valid_to"]),
+    "list_permits": (jobs.list_permits, ["permit_id"], ["number", "order_number", "site", "status", "created_at", "position"]),
+    "stale_orders": (jobs.stale_orders, ["order_id"], ["status", "updated_at", "permit_id", "next_step", "permit_kind", "rank"]),
+    "slowest_repairs": (jobs.slowest_repairs, ["asset_id"], ["mean_hours", "rank"]),
+    "permit_decision_time": (jobs.permit_decision_time, ["site", "permit_kind"], ["decided_permits", "mean_hours_to_decision"]),
+    "check_unique": (jobs.check_unique, ["table_name", "rule", "key_value"], ["occurrences"]),
+    "risk_counts": (jobs.risk_counts, [], ["critical", "high", "medium", "low", "total"]),
+    "worst_assets": (jobs.worst_assets, ["asset_id"], ["name", "site", "health_score", "risk", "dominant_signal", "rank"]),
+    "asset_overview": (jobs.asset_overview, ["asset_id"],
+                       ["name", "kind", "site", "criticality", "health_score", "risk", "dominant_signal", "last_reading_at",
+                        "open_orders", "position"]),
+    "backfill_permit_history": (jobs.backfill_permit_history, ["permit_id", "step"],
+                                ["from_status", "to_status", "user_id", "created_at"]),
+    "top_statements": (jobs.top_statements, ["rank"], ["text", "calls", "mean_ms", "total_s"]),
 }
 
 
