@@ -498,3 +498,48 @@ def lookup_by_keys(keys: DataFrame, orders: DataFrame) -> DataFrame:
     return k.join(cur, "order_id", "left").select(
         "order_id", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), "number", "status", "asset_id"
     )
+
+
+def order_detail(orders: DataFrame, users: DataFrame, assets: DataFrame, permits: DataFrame,
+                 history: DataFrame) -> DataFrame:
+    """Each enriched current order with its audit timeline and all its permits (newest first) as lists.
+
+    The timeline is numbered by the distributed ordering first; the lists are
+    then gathered per order (an order's permits and events are its own rows).
+    """
+    enriched = enrich_orders(orders, users, assets, permits)
+    tl = order_timeline(history, permits, orders, users)
+    trail = tl.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct(
+            "position", "event_id", "entity", "entity_id", "from_status", "to_status", "user_name", "created_at"
+        ))).alias("timeline")
+    )
+    p = current_permits(permits).select(
+        "order_id", F.struct((-F.col("permit_id")).alias("_desc"), "permit_id", "number", "kind", "status", "created_at",
+                             "valid_to").alias("p")
+    )
+    plist = p.groupBy("order_id").agg(F.sort_array(F.collect_list("p")).alias("_p")).select(
+        "order_id", F.transform("_p", lambda x: x.dropFields("_desc")).alias("permits")
+    )
+    t_type = trail.schema["timeline"].dataType
+    p_type = plist.schema["permits"].dataType
+    return enriched.join(trail, "order_id", "left").join(plist, "order_id", "left").select(
+        *enriched.columns,
+        F.coalesce("timeline", F.array().cast(t_type)).alias("timeline"),
+        F.coalesce("permits", F.array().cast(p_type)).alias("permits"),
+    )
+
+
+def orders_by_count(orders: DataFrame) -> DataFrame:
+    """All current orders by status, largest count first (the unwindowed status summary)."""
+    cur = current_orders(orders)
+    return cur.groupBy("status").agg(F.count(F.lit(1)).alias("total")).orderBy(F.desc("total"), F.asc("status"))
+
+
+def raw_trend(readings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Daily means of chosen assets straight from raw readings (unrounded, identical rows once)."""
+    from plantpulse.functions.columns import exact_mean, utc_day
+    rows = readings.join(chosen.select("asset_id").distinct(), "asset_id", "left_semi").dropDuplicates()
+    return rows.groupBy("asset_id", utc_day("ts").alias("day")).agg(
+        *[exact_mean(s).cast("double").alias(s) for s in SIGNAL_NAMES]
+    )

@@ -515,3 +515,9 @@ def learned_failure_risk(spark, folder):
     t = _t(spark, folder)
     known = t.readings.join(t.assets.select("asset_id").distinct(), "asset_id", "left_semi")
     return risk_model.learned_failure_risk(health.daily_readings(known), t.work_orders)
+
+
+def order_detail(spark, folder):
+    """Each enriched current order with its audit timeline and its permits, newest first."""
+    t = _t(spark, folder)
+    return views.order_detail(t.work_orders, t.users, t.assets, t.permits, t.status_history)

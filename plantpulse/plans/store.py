@@ -65,3 +65,23 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(target)
         return self.spark.read.parquet(target)
+
+
+def ensure_table(store: TableStore, name: str, schema: T.StructType, comment: str = "") -> DataFrame:
+    """Create ``name`` as an empty table of ``schema`` if it has no version yet, then return its current rows.
+
+    Idempotent: an existing table is left as it is.  The comment is kept as
+    column metadata of the first version.
+    """
+    if not store.exists(name):
+        empty = store.spark.createDataFrame([], schema)
+        if comment:
+            from pyspark.sql import functions as F
+            empty = empty.select(*[F.col(f.name).alias(f.name, metadata={"comment": comment}) for f in schema.fields])
+        store.write(name, empty)
+    return store.current(name)
+
+
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Replace the data and schema at ``path`` (for tables that are never read while written)."""
+    df.write.mode("overwrite").parquet(path)
