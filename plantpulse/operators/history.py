@@ -78,10 +78,10 @@ def backfill_permit_history(permits: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_event_ids(events: DataFrame, history: DataFrame, entity: str, entity_col: str, order: list[str]) -> DataFrame:
     """History rows for backfilled events, with fresh consecutive event ids after the largest stored one."""
-    last = history.agg(F.coalesce(F.max("event_id"), F.lit(0)).alias("_last"))
+    last = history.agg(F.coalesce(F.max("event_id"), F.lit(0))).scalar()
     ranked = global_positions(events, [F.col(c) for c in order], name="_rank")
-    return ranked.crossJoin(last).select(
-        (F.col("_last") + F.col("_rank")).alias("event_id"),
+    return ranked.select(
+        (last + F.col("_rank")).alias("event_id"),
         F.lit(entity).alias("entity"),
         F.col(entity_col).alias("entity_id"),
         "from_status",
@@ -133,11 +133,12 @@ def assign_numbers(new_rows: DataFrame, existing: DataFrame, prefix: str = "WO",
     """
     ranked = global_positions(new_rows, [F.col(order)], name="_rank")
     base = last_number(existing, prefix)
-    return ranked.crossJoin(base).select(
+    last_id, last_no = base.select("_last_id").scalar(), base.select("_last_no").scalar()
+    return ranked.select(
         "*",
-        (F.col("_last_id") + F.col("_rank")).alias(id_col),
-        format_number(prefix, F.year(utc_day("ts")), F.col("_last_no") + F.col("_rank"), width).alias("number"),
-    ).drop("_rank", "_last_id", "_last_no")
+        (last_id + F.col("_rank")).alias(id_col),
+        format_number(prefix, F.year(utc_day("ts")), last_no + F.col("_rank"), width).alias("number"),
+    ).drop("_rank")
 
 
 def permit_board(listed: DataFrame, finished_limit: int = 12) -> DataFrame:

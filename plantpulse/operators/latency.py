@@ -40,9 +40,7 @@ def exact_percentiles(s: DataFrame, group: str, value: str, percents: dict[str,
 def latency_summary(log: DataFrame) -> DataFrame:
     """Executions, errors, mean, p50, p95 and overall rate per operation, plus an ALL row."""
     s = samples(log)
-    span = log.agg(
-        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(1e6)).alias("_span")
-    )
+    span = log.agg((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(1e6)).scalar()
     both = s.select("operation", "latency_ms", "request_id").unionByName(
         s.select(F.lit("ALL").alias("operation"), "latency_ms", "request_id")
     )
@@ -53,7 +51,6 @@ def latency_summary(log: DataFrame) -> DataFrame:
     return (
         errors.join(pct, "operation", "left")
         .join(means, "operation", "left")
-        .crossJoin(span)
         .select(
             "operation",
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("executions"),
@@ -61,7 +58,7 @@ def latency_summary(log: DataFrame) -> DataFrame:
             "mean_ms",
             F.round("p50", 1).alias("p50_ms"),
             F.round("p95", 1).alias("p95_ms"),
-            F.try_divide(F.coalesce(F.col("n"), F.lit(0)).cast("double"), F.col("_span")).alias("rate_per_s"),
+            F.try_divide(F.coalesce(F.col("n"), F.lit(0)).cast("double"), span).alias("rate_per_s"),
         )
     )
 

@@ -68,8 +68,12 @@ def headline_counts(orders: DataFrame, permits: DataFrame, as_of: datetime) -> D
         count_where(F.col("status") == "REQUESTED").alias("requested_permits"),
         count_where(F.col("status").isin(*ACTIVE_PERMIT)).alias("active_permits"),
     )
-    return o.crossJoin(p).select(
-        "open_orders", "in_progress", "open_p1", "requested_permits", "active_permits", "completed_7d"
+    # One row: the permit counts are scalar subqueries beside the order counts.
+    return o.select(
+        "open_orders", "in_progress", "open_p1",
+        p.select("requested_permits").scalar().alias("requested_permits"),
+        p.select("active_permits").scalar().alias("active_permits"),
+        "completed_7d",
     )
 
 

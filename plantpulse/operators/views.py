@@ -227,12 +227,12 @@ def page_orders(
     page = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long")).where(
         F.col("position") > offset
     )
-    total = cur.agg(F.count(F.lit(1)).alias("total"))
+    total = cur.agg(F.count(F.lit(1))).scalar()
     enriched = enrich_orders(orders, users, assets, permits, current=page.drop("position"))
     return (
         enriched.join(page.select("order_id", "position"), "order_id")
-        .crossJoin(total)
-        .select("order_id", "number", "status", "requester_name", F.col("asset_name"), "opened_at", "position", "total")
+        .select("order_id", "number", "status", "requester_name", F.col("asset_name"), "opened_at", "position",
+                total.alias("total"))
     )
 
 
@@ -336,7 +336,8 @@ def predictive_orders(health: DataFrame, users: DataFrame, risks=("HIGH", "CRITI
     """An order-creation command for a predictive order per at-risk asset."""
     requester = (
         users.where((F.col("active") == F.lit(True)) & (F.col("role") == "PLANNER"))
-        .agg(F.min("user_id").alias("requester_id"))
+        .agg(F.min("user_id"))
+        .scalar()
     )
     prio_map = F.create_map(*[x for kv in PRIORITY_FOR_RISK.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     dom = F.col("dominant_signal")
@@ -346,13 +347,12 @@ def predictive_orders(health: DataFrame, users: DataFrame, risks=("HIGH", "CRITI
     )
     return (
         health.where(F.col("risk").isin(*risks))
-        .crossJoin(requester)
         .select(
             "asset_id",
             F.lit("PREDICTIVE").alias("kind"),
             F.lit("ANALYTICS").alias("origin"),
             F.coalesce(F.try_element_at(prio_map, F.coalesce(F.col("risk"), F.lit("MEDIUM"))), F.lit("P3")).alias("priority"),
-            F.col("requester_id").cast("long").alias("requester_id"),
+            requester.cast("long").alias("requester_id"),
             title.alias("title"),
             "health_score",
             "risk",
