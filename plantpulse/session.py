@@ -33,15 +33,26 @@ def build_session(master: str = "local[*]", app: str = "plantpulse", shuffle_par
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    The folder named in ``spark.checkpoint.dir`` wins.  A local-mode session
+    with no folder set gets a fresh local one; any other session must name
+    shared storage, because a machine-local folder does not survive the loss of
+    the executor that wrote it.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not current:
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running plantpulse jobs on a cluster")
     local = tempfile.mkdtemp(prefix="plantpulse-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
