@@ -187,6 +187,20 @@ def permit_readiness(spark, folder):
     return views.permit_readiness(t.permits, t.lockouts, AS_OF)
 
 
+def permit_expiry_watch(spark, folder):
+    """Active permits ending within the next 12 hours, or already past their end, by site."""
+    from plantpulse.operators import safety
+    t = _t(spark, folder)
+    return safety.permit_expiry_watch(t.permits, t.work_orders, t.lockouts, AS_OF, hours=12)
+
+
+def padlock_audit_trail(spark, folder):
+    """Every padlock use in application order, with uses overlapping an earlier one flagged."""
+    from plantpulse.operators import safety
+    t = _t(spark, folder)
+    return safety.padlock_trail(t.lockouts, t.permits, t.users, AS_OF)
+
+
 def page_orders(spark, folder):
     t = _t(spark, folder)
     return views.page_orders(t.work_orders, t.users, t.assets, t.permits, limit=50, offset=100)
