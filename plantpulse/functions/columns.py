@@ -68,6 +68,21 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return (F.unix_micros(col(end)) - F.unix_micros(col(start))) / F.lit(float(MICROS_PER_HOUR))
 
 
+def rounded_hours_between(start: str | Column, end: str | Column, places: int = 2) -> Column:
+    """Elapsed hours rounded half away from zero to ``places``, exactly, as a double.
+
+    The rounding is done in integral decimal arithmetic on microseconds, so a
+    value that is exactly halfway always rounds up in size.
+    """
+    micros = (F.unix_micros(col(end)) - F.unix_micros(col(start))).cast("decimal(38,0)")
+    scale = 10 ** places
+    two_hours = F.lit(2 * MICROS_PER_HOUR).cast("decimal(38,0)")
+    n = F.abs(micros) * F.lit(2 * scale) + F.lit(MICROS_PER_HOUR)
+    # n minus its remainder divides exactly, so the quotient is the rounded count of units.
+    units = (n - F.pmod(n, two_hours)) / two_hours
+    return (F.signum(micros) * units / F.lit(scale)).cast("double")
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed whole seconds, truncated toward zero."""
     micros = F.unix_micros(col(end)) - F.unix_micros(col(start))

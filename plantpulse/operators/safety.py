@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.functions.columns import ts_lit
+from plantpulse.functions.columns import rounded_hours_between, ts_lit
 from plantpulse.functions.ordering import positions_within
 from plantpulse.functions.vocab import ACTIVE_PERMIT
 from plantpulse.operators.views import open_locks
@@ -34,7 +34,6 @@ def permit_expiry_watch(permits: DataFrame, orders: DataFrame, lockouts: DataFra
         F.coalesce(F.col("status").isin(*ACTIVE_PERMIT), F.lit(False)) & (F.col("valid_to") < horizon)
     )
     o = current_orders(orders).select("order_id", F.col("number").alias("order_number"), "asset_id", "site")
-    seconds_left = F.unix_micros(F.col("valid_to")) - F.unix_micros(now)
     return (
         active.join(o, "order_id", "left")
         .join(open_locks(lockouts), "permit_id", "left")
@@ -48,7 +47,7 @@ def permit_expiry_watch(permits: DataFrame, orders: DataFrame, lockouts: DataFra
             "kind",
             "status",
             "valid_to",
-            F.round(seconds_left / F.lit(3_600_000_000.0), 2).alias("hours_left"),
+            rounded_hours_between(now, F.col("valid_to")).alias("hours_left"),
             (F.col("valid_to") < now).alias("expired"),
             F.coalesce(F.col("requires_lockout"), F.lit(False)).alias("requires_lockout"),
             F.coalesce(F.col("open_locks"), F.lit(0)).cast("long").alias("open_locks"),
@@ -110,8 +109,7 @@ def padlock_trail(lockouts: DataFrame, permits: DataFrame, users: DataFrame, as_
             "removed_by_name",
             "removed_at",
             F.col("removed_at").isNull().alias("still_on"),
-            F.round((F.unix_micros(held_until) - F.unix_micros(F.col("applied_at"))) / F.lit(3_600_000_000.0), 2)
-            .alias("held_hours"),
+            rounded_hours_between(F.col("applied_at"), held_until).alias("held_hours"),
             F.when(F.col("applied_at").isNotNull(), F.coalesce(F.col("applied_at") < F.col("_before"), F.lit(False)))
             .alias("overlaps_earlier"),
         )

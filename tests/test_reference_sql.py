@@ -52,6 +52,12 @@ CASES = {
     "backfill_permit_history": (jobs.backfill_permit_history, ["permit_id", "step"],
                                 ["from_status", "to_status", "user_id", "created_at"]),
     "top_statements": (jobs.top_statements, ["rank"], ["text", "calls", "mean_ms", "total_s"]),
+    "permit_expiry_watch": (jobs.permit_expiry_watch, ["permit_id"],
+                            ["site", "number", "order_id", "order_number", "asset_id", "kind", "status", "valid_to",
+                             "hours_left", "expired", "requires_lockout", "open_locks"]),
+    "padlock_audit_trail": (jobs.padlock_audit_trail, ["lockout_id"],
+                            ["padlock", "position", "permit_id", "order_id", "isolation_point", "energy_kind",
+                             "applied_at", "removed_at", "still_on", "held_hours", "overlaps_earlier"]),
 }
 
 

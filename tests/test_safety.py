@@ -112,3 +112,16 @@ def test_expiry_watch_matches_python(spark, small):
     keys = [(r.site, r.valid_to, r.permit_id) for r in got]
     assert keys == sorted(keys)
     assert want, "the window should hold some permits"
+
+
+def test_rounded_hours_are_exact_half_away_from_zero(spark):
+    from plantpulse.functions.columns import rounded_hours_between
+
+    d = datetime(2026, 1, 1)
+    half = timedelta(hours=4, minutes=15, seconds=54)  # exactly 4.265 hours
+    rows = [(d, d + half), (d + half, d), (d, d + half - timedelta(microseconds=1)), (d, None), (d, d)]
+    df = spark.createDataFrame(rows, "s timestamp, e timestamp")
+    got = [r.h for r in df.select(rounded_hours_between("s", "e").alias("h")).collect()]
+    assert got == [4.27, -4.27, 4.26, None, 0.0]
+    far = spark.createDataFrame([(d, datetime(9999, 12, 31))], "s timestamp, e timestamp")
+    assert far.select(rounded_hours_between("s", "e").alias("h")).first().h > 6e7
