@@ -71,3 +71,41 @@ def positions_within(
         .withColumn(name, F.col("_g") - F.col("_g0") + 1)
         .drop("_g", "_g0", *[f"_k_{k}" for k in keys])
     )
+
+
+RUNNING_SLICE = 100_000  # rows of one key group summed inside one task
+
+
+def running_total_within(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    value: str,
+    name: str = "running_total",
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """``df`` with ``name`` = sum of ``value`` over its key group's rows up to and including this one.
+
+    No task holds a whole group: rows are numbered within their group by the
+    distributed sort of ``positions_within``, cut into slices of
+    ``slice_rows`` positions, each slice's total is carried forward over the
+    (few) slices of its group, and each slice finishes its running sum alone.
+    """
+    size = slice_rows or RUNNING_SLICE
+    pos = positions_within(df, keys, order, name="_rpos")
+    sliced = pos.withColumn("_rs", F.floor((F.col("_rpos") - 1) / size))
+    totals = sliced.groupBy(*keys, "_rs").agg(F.sum(value).alias("_stot"))
+    carried = totals.select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.col("_rs").alias("_c_rs"),
+        F.sum("_stot").over(
+            Window.partitionBy(*keys).orderBy("_rs").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_carry"),
+    )
+    cond = [sliced[k].eqNullSafe(carried[f"_c_{k}"]) for k in keys] + [sliced["_rs"] == carried["_c_rs"]]
+    within = Window.partitionBy(*keys, "_rs").orderBy("_rpos").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.join(carried, cond, "left")
+        .withColumn(name, F.coalesce(F.col("_carry"), F.lit(0)) + F.sum(value).over(within))
+        .drop("_rpos", "_rs", "_carry", "_c_rs", *[f"_c_{k}" for k in keys])
+    )
