@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import text_runs, words
+from plantpulse.llm.common import short_batches, text_runs, words
 
 WINDOW_WORDS = 10
 #: Every n-th suffix keeps its position.
@@ -174,7 +174,14 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-FOUND = "struct<n_words:bigint,items:array<string>,spans:array<struct<start:int,end:int>>>"
+FOUND = "struct<n_words:bigint,items:array<string>,spans:array<struct<start:int,end:int>>,rest:string>"
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the word ranges ``spans`` and the signs between their words."""
+    places = [m.span() for m in WORD.finditer(text)]
+    starts, ends = [places[a][0] for a, _ in spans], [places[b - 1][1] for _, b in spans]
+    return "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
 
 
 def find_items(items: list[tuple[object, str]], window: int, spark: SparkSession):
@@ -186,11 +193,13 @@ def find_items(items: list[tuple[object, str]], window: int, spark: SparkSession
         for texts, before in batches:
             out = []
             for start, end in text_runs(texts, SHARD_BYTES):
-                found = phrases.value.search(texts[start:end].to_pylist())
-                for (n_words, hits), old in zip(found, before[start:end].to_pylist()):
+                shard = texts[start:end].to_pylist()
+                for text, (n_words, hits), old in zip(shard, phrases.value.search(shard), before[start:end].to_pylist()):
                     spans = [(a, b) for _, a, b in hits] + [(x["start"], x["end"]) for x in old["spans"]]
                     names = sorted({str(i) for i, _, _ in hits}.union(old["items"]))
-                    out.append({"n_words": n_words, "items": names, "spans": [{"start": a, "end": b} for a, b in merged(spans)]})
+                    spans = merged(spans)
+                    places = [{"start": a, "end": b} for a, b in spans]
+                    out.append({"n_words": n_words, "items": names, "spans": places, "rest": without_spans(text, spans) if spans else None})
             yield pa.array(out, before.type)
 
     return search
@@ -202,7 +211,8 @@ def test_passages(
     """``docs`` with the struct column ``leak``: where their texts repeat test items.
 
     Its fields: ``n_words``, ``items`` (ids, as sorted strings, of items with a
-    window in the text) and ``spans``, the merged word ranges of all windows.
+    window in the text), ``spans``, the merged word ranges of all windows, and
+    ``rest``, the text without them, or null if it has none.
     A window is ``window`` consecutive words of an item, or a whole shorter
     item.  Case of A-Z and all ASCII signs are ignored.  Null and empty texts
     have no words, and such items have no windows.  Items are searched in blocks, each in
@@ -210,7 +220,8 @@ def test_passages(
     called ``leak`` is replaced.
     """
     none = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast("array<string>").alias("items"),
-                    F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+                    F.array().cast("array<struct<start:int,end:int>>").alias("spans"), F.lit(None).cast("string").alias("rest"))
+    short_batches(docs.sparkSession)
     rows = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).toLocalIterator()
     found = docs.withColumn("leak", none)
     block = list(islice(rows, BLOCK_ITEMS))
@@ -223,24 +234,3 @@ def test_passages(
 def hit_words(leak: str = "leak") -> Column:
     """Number of words inside the spans of ``leak``."""
     return F.aggregate(f"{leak}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-
-
-def cut_spans():
-    """A column function that removes word spans from a text, with the signs between their words."""
-
-    @F.arrow_udf("string")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            out = []
-            for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-                if found:
-                    places = [m.span() for m in WORD.finditer(text)]
-                    kept, at = [], 0
-                    for span in found:
-                        kept.append(text[at : places[span["start"]][0]])
-                        at = places[span["end"] - 1][1]
-                    text = "".join([*kept, text[at:]])
-                out.append(text)
-            yield pa.array(out, pa.string())
-
-    return cut

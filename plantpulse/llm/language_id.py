@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import stored
+from plantpulse.llm.common import short_batches, stored
 
 #: Hashed byte trigrams of a language model.
 TRIGRAMS = 1 << 14
@@ -133,6 +133,7 @@ def identify_language(
     """
     nothing = F.lit(None).cast("string")
     text, declared, host, suffix = (F.col("text") if text is None else text), *(nothing if x is None else x for x in (declared, host, suffix))
+    short_batches(docs.sparkSession)
     models = language_models(docs, text, declared)
     languages = list(models)
     if not languages:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import stored, tokens
+from plantpulse.llm.common import short_batches, stored, tokens
 from plantpulse.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -182,6 +182,7 @@ def simhash_groups(
     Null and empty texts share the fingerprint zero.  A null id is never a
     component's id unless all its ids are null.  Other columns are not read.
     """
+    short_batches(docs.sparkSession)
     rows = stored(
         docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("text_key"), fingerprint(shingle_words)(F.col(text)).alias("print")),
         "fingerprints",

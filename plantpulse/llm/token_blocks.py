@@ -25,16 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plantpulse.llm.common import text_runs
+from plantpulse.llm.common import short_batches, text_runs
 
 BLOCK_IDS = 4096
 #: Share of a block's ids, in percent, that its width must hold.
 PERCENTILE = 97
 HEAD = struct.Struct("<IIBI")
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 #: Bytes of text that are split into words at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def pack_block(ids: np.ndarray, percentile: float = PERCENTILE) -> bytes:
@@ -94,9 +94,10 @@ class WordEncoder:
             self.known.clear()
         split = [t.encode().split() for t in texts]
         new = list({w for ws in split for w in ws if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(new), 4096):
+            part = new[i : i + 4096]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, encoded))
         for ws in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4")
 
@@ -152,6 +153,7 @@ def write_token_files(
     come first; rows with the same id stand in order of length and content.
     Only packed ids are moved between tasks.  Other columns of ``docs`` are not read.
     """
+    short_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The ids alone give the files' bounds, so that no text is encoded twice.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import words
+from plantpulse.llm.common import short_batches, words
 
 #: Insults and slurs against a person, by language.
 LEXICON = {
@@ -137,6 +137,7 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Rows without a label are left out.  With no rows the model scores every text 0.5.
     """
+    short_batches(labelled.sparkSession)
     table = fit_rows(labelled, doc_id, text, label, rows).toArrow()
     n = table.num_rows
     if not n:
