@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.curriculum import curriculum_mix, in_training_order
-from plantpulse.llm.fm_index import cut_spans, test_passages
+from plantpulse.llm.fm_index import test_passages
 from plantpulse.llm.language_id import identify_language
 from plantpulse.llm.queries import read, tokenized
 from plantpulse.llm.simhash import near_unique
@@ -32,8 +32,7 @@ def without_test_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Cuts passages of the benchmark out of the documents; one that has no other text goes."""
     found = test_passages(docs, read(spark, folder, "benchmark"))
     leaks = F.size("leak.spans") > 0
-    text = F.when(leaks, cut_spans()("text", "leak.spans")).otherwise(F.col("text"))
-    cut = found.withColumn("text", text).withColumn("n_chars", F.when(leaks, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    cut = found.withColumn("text", F.coalesce("leak.rest", "text")).withColumn("n_chars", F.when(leaks, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.where(~leaks | (F.trim("text") != "")).drop("leak")
 
 
