@@ -32,7 +32,7 @@ BLOCK_IDS = 4096
 PERCENTILE = 97
 HEAD = struct.Struct("<IIBI")
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 700_000
 #: Bytes of text that are split into words at once.
 SLICE_BYTES = 1_000_000
 
@@ -82,22 +82,32 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
     It suits tokenizers that drop white space and never join characters across
-    it; their ids of a text are those of its words in order.
+    it or letters with signs; their ids of a text are those of its words in order.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
+        self.marks = dict(zip((b",", b"."), self._ids([b",", b"."])))
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Remembers the ids of ``new`` words; letters before a comma or full stop are encoded without it, once."""
+        marked = [w for w in new if w[-1:] in self.marks and w[:-1].decode().isalpha()]
+        plain = list({w[:-1] for w in marked}.union(new.difference(marked)).difference(self.known))
+        for i in range(0, len(plain), 4096):
+            self.known.update(zip(plain[i : i + 4096], self._ids(plain[i : i + 4096])))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         split = [t.encode().split() for t in texts]
-        new = list({w for ws in split for w in ws if w not in self.known})
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, encoded))
+        self._learn({w for ws in split for w in ws if w not in self.known})
         for ws in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4")
 
