@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints are connected by steps of at most 4 bits."""
-    return simhash_groups(read(spark, folder, "documents")).drop("text_key")
+    return simhash_groups(read(spark, folder, "documents")).drop("text_key", "root")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,7 +175,8 @@ def text_key(text: str) -> Column:
 def simhash_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``text_key``, ``fingerprint`` (16 hex digits) and ``component_id``.
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``,
+    ``root``, a fingerprint that stands for the component, and ``text_key``, a hash of the text.
 
     ``component_id`` is the smallest id that can be reached over links of
     fingerprints at most ``distance`` bits apart, the document's own included.
@@ -194,25 +195,21 @@ def simhash_groups(
         "roots",
     )
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(components, "root").select("print", "component_id")
+    named = rooted.join(components, "root").select("print", "root", "component_id")
     return rows.join(named, "print").select(
-        "doc_id", "text_key", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", "text_key", "root", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def near_unique(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat with that id one stays, as does one of a group whose ids are all null.
+    Null ids rank last.  Of rows that repeat with the same id and text one stays.
     """
     groups = simhash_groups(docs, doc_id, text, **options)
-    keep = (
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("unnamed"))
-        .agg(F.min("text_key").alias("key"))
-        .select(F.struct(F.col("component_id").alias("id"), "key").alias("keep"))
-        .distinct()
-    )
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.struct(F.col(doc_id).alias("id"), text_key(text).alias("key")).alias("keep"))
-    first = Window.partitionBy("keep").orderBy(F.lit(0))
-    return rows.join(keep, "keep", "left_semi").withColumn("n", F.row_number().over(first)).where("n = 1").select("row.*")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
+    keep = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("keep_id"), F.col("first.text_key").alias("keep_key"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), text_key(text).alias("key"))
+    kept = rows.join(keep, F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("key") == F.col("keep_key")), "left_semi")
+    copy = F.row_number().over(Window.partitionBy("id", "key").orderBy(F.lit(0)))
+    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
