@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ORDER_STATUSES = ("OPEN", "PLANNED", "AWAITING_PERMIT", "IN_PROGRESS", "COMPLETED", "CANCELLED")
+KINDS = ("PUMP", "COMPRESSOR", "GENERATOR", "SEPARATOR", "EXCHANGER")
 ORDER_KINDS = ("CORRECTIVE", "PREVENTIVE", "PREDICTIVE")
 PRIORITIES = ("P1", "P2", "P3", "P4")
 ORIGINS = ("MANUAL", "ANALYTICS")
@@ -44,14 +45,16 @@ class Signal:
     sensitivity: float  # relative deviation that counts as one unit of damage
     daily_places: int  # decimal places of the daily mean
     action: str  # maintenance action when this signal is the worst one
+    nominal: tuple[float, ...]  # usual value for each of KINDS
+    daily_swing: float  # relative amplitude of the daily cycle
 
 
 # The four signals in their order of precedence for ties.
 SIGNALS = (
-    Signal("vibration", 1.00, 3, "inspect_bearings_alignment"),
-    Signal("temperature", 0.25, 2, "check_lubrication_cooling"),
-    Signal("pressure", 0.35, 2, "inspect_seals_valves"),
-    Signal("current", 0.40, 1, "check_motor_load_insulation"),
+    Signal("vibration", 1.00, 3, "inspect_bearings_alignment", (2.5, 3.5, 4.0, 0.8, 0.6), 0.02),
+    Signal("temperature", 0.25, 2, "check_lubrication_cooling", (65.0, 95.0, 480.0, 70.0, 55.0), 0.01),
+    Signal("pressure", 0.35, 2, "inspect_seals_valves", (95.0, 180.0, 15.0, 12.0, 30.0), 0.005),
+    Signal("current", 0.40, 1, "check_motor_load_insulation", (180.0, 520.0, 1200.0, 5.0, 5.0), 0.03),
 )
 SIGNAL_NAMES = tuple(s.name for s in SIGNALS)
 

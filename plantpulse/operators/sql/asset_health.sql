@@ -1,66 +1,42 @@
--- Health score, risk, probability, dominant signal and recommendation per
--- monitored asset (registered and with readings).
-WITH r AS (SELECT DISTINCT * FROM readings WHERE asset_id IN (SELECT asset_id FROM assets)),
-e AS (SELECT asset_id, max(ts) AS last_reading_at FROM r GROUP BY 1),
-w AS (
-  SELECT e.asset_id, e.last_reading_at,
-    avg(CASE WHEN r.ts < e.last_reading_at - INTERVAL 10 DAY THEN vibration END) AS b_v,
-    avg(CASE WHEN r.ts >= e.last_reading_at - INTERVAL 6 HOUR THEN vibration END) AS r_v,
-    avg(CASE WHEN r.ts < e.last_reading_at - INTERVAL 10 DAY THEN temperature END) AS b_t,
-    avg(CASE WHEN r.ts >= e.last_reading_at - INTERVAL 6 HOUR THEN temperature END) AS r_t,
-    avg(CASE WHEN r.ts < e.last_reading_at - INTERVAL 10 DAY THEN pressure END) AS b_p,
-    avg(CASE WHEN r.ts >= e.last_reading_at - INTERVAL 6 HOUR THEN pressure END) AS r_p,
-    avg(CASE WHEN r.ts < e.last_reading_at - INTERVAL 10 DAY THEN "current" END) AS b_c,
-    avg(CASE WHEN r.ts >= e.last_reading_at - INTERVAL 6 HOUR THEN "current" END) AS r_c
-  FROM e JOIN r USING (asset_id) GROUP BY 1, 2
+-- Health of each registered asset that has readings.  Each signal's drift is
+-- judged on its own row; an asset's row follows from those of its signals.
+WITH signals(signal, place, unit, action) AS (
+  VALUES ('vibration', 1, 1.00, 'inspect_bearings_alignment'), ('temperature', 2, 0.25, 'check_lubrication_cooling'),
+         ('pressure', 3, 0.35, 'inspect_seals_valves'), ('current', 4, 0.40, 'check_motor_load_insulation')
 ),
-d AS (
-  SELECT *,
-    CASE WHEN b_v <> 0 THEN r_v / b_v - 1 END AS d_v, CASE WHEN b_t <> 0 THEN r_t / b_t - 1 END AS d_t,
-    CASE WHEN b_p <> 0 THEN r_p / b_p - 1 END AS d_p, CASE WHEN b_c <> 0 THEN r_c / b_c - 1 END AS d_c
-  FROM w
+known AS (SELECT DISTINCT * FROM readings SEMI JOIN assets USING (asset_id)),
+newest AS (SELECT asset_id, max(ts) AS last_reading_at FROM known GROUP BY ALL),
+drifts AS (
+  SELECT asset_id, signal,
+    avg(value) FILTER (last_reading_at - ts > INTERVAL 10 DAY) AS usual,
+    avg(value) FILTER (last_reading_at - ts <= INTERVAL 6 HOUR) / nullif(usual, 0) - 1 AS drift
+  FROM (UNPIVOT known ON vibration, temperature, pressure, "current" INTO NAME signal VALUE value) JOIN newest USING (asset_id)
+  GROUP BY ALL
 ),
-n AS (
-  SELECT *, abs(d_v) / 1.00 AS n_v, abs(d_t) / 0.25 AS n_t, abs(d_p) / 0.35 AS n_p, abs(d_c) / 0.40 AS n_c FROM d
+judged AS (
+  SELECT asset_id, count(usual) = 4 AS has_baseline, count(drift) = 4 AS complete,
+    max(abs(drift) / unit) AS worst, sum(abs(drift) / unit) / 4 AS mean,
+    first({'signal': signal, 'drift': drift, 'action': action} ORDER BY abs(drift) / unit DESC NULLS LAST, place) AS top
+  FROM drifts JOIN signals USING (signal) GROUP BY ALL
 ),
-cur AS (SELECT * FROM work_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY version DESC) = 1),
-oc AS (
-  SELECT asset_id, count(*) FILTER (WHERE kind = 'CORRECTIVE' AND status NOT IN ('COMPLETED', 'CANCELLED')) AS open_corrective
-  FROM cur GROUP BY 1
+latest AS (
+  SELECT order_id, max_by(asset_id, version) AS asset_id, max_by(kind, version) AS kind, max_by(status, version) AS status
+  FROM work_orders GROUP BY ALL
 ),
-sc AS (
-  SELECT n.*, coalesce(oc.open_corrective, 0) AS open_corrective,
-    greatest(n_v, n_t, n_p, n_c) AS worst,
-    CASE WHEN n_v IS NULL OR n_t IS NULL OR n_p IS NULL OR n_c IS NULL THEN 100.0
-      ELSE round(greatest(0, least(100, 100 - 60 * greatest(n_v, n_t, n_p, n_c)
-             - 15 * (n_v + n_t + n_p + n_c) / 4 - 5 * coalesce(oc.open_corrective, 0))), 1) END AS health_score
-  FROM n LEFT JOIN oc USING (asset_id)
+open_orders AS (
+  SELECT asset_id, count(*) AS n FROM latest WHERE kind = 'CORRECTIVE' AND status NOT IN ('COMPLETED', 'CANCELLED') GROUP BY ALL
 ),
-dom AS (
-  SELECT *,
-    CASE WHEN worst = n_v THEN 'vibration' WHEN worst = n_t THEN 'temperature'
-         WHEN worst = n_p THEN 'pressure' WHEN worst = n_c THEN 'current' END AS first_worst
-  FROM sc
-),
-fin AS (
-  SELECT *,
-    CASE WHEN worst IS NULL THEN NULL WHEN worst < 0.15 THEN 'none' ELSE first_worst END AS dominant_signal
-  FROM dom
+scored AS (
+  SELECT *, coalesce(n, 0) AS open_corrective, worst >= 0.15 AS drifting,
+    CASE WHEN complete THEN round(greatest(0, least(100, 100 - 60 * worst - 15 * mean - 5 * coalesce(n, 0))), 1) ELSE 100.0 END AS health_score
+  FROM newest LEFT JOIN judged USING (asset_id) LEFT JOIN open_orders USING (asset_id)
 )
-SELECT f.asset_id, a.site, health_score,
+SELECT asset_id, site, health_score,
   CASE WHEN health_score < 40 THEN 'CRITICAL' WHEN health_score < 60 THEN 'HIGH' WHEN health_score < 80 THEN 'MEDIUM' ELSE 'LOW' END AS risk,
   round(1 / (1 + exp((health_score - 45) / 8)), 3) AS failure_prob_30d,
-  dominant_signal,
-  CASE WHEN dominant_signal IN ('vibration', 'temperature', 'pressure', 'current') THEN
-    CASE WHEN (CASE dominant_signal WHEN 'vibration' THEN d_v WHEN 'temperature' THEN d_t WHEN 'pressure' THEN d_p ELSE d_c END) > 0
-         THEN 'above' ELSE 'below' END END AS dominant_direction,
-  CAST(round_even(abs(CASE dominant_signal WHEN 'vibration' THEN d_v WHEN 'temperature' THEN d_t
-       WHEN 'pressure' THEN d_p WHEN 'current' THEN d_c END) * 100, 0) AS BIGINT) AS dominant_pct,
-  CASE WHEN health_score >= 80 THEN 'keep_preventive_plan'
-       WHEN first_worst = 'vibration' THEN 'inspect_bearings_alignment'
-       WHEN first_worst = 'temperature' THEN 'check_lubrication_cooling'
-       WHEN first_worst = 'pressure' THEN 'inspect_seals_valves'
-       ELSE 'check_motor_load_insulation' END AS recommendation,
-  CAST(open_corrective AS BIGINT) AS open_corrective, last_reading_at,
-  (b_v IS NOT NULL AND b_t IS NOT NULL AND b_p IS NOT NULL AND b_c IS NOT NULL) AS has_baseline
-FROM fin f LEFT JOIN (SELECT DISTINCT asset_id, site FROM assets) a USING (asset_id)
+  if(drifting, top.signal, if(worst IS NULL, NULL, 'none')) AS dominant_signal,
+  if(drifting, if(top.drift > 0, 'above', 'below'), NULL) AS dominant_direction,
+  if(drifting, CAST(round_even(abs(top.drift) * 100, 0) AS BIGINT), NULL) AS dominant_pct,
+  if(health_score >= 80, 'keep_preventive_plan', top.action) AS recommendation,
+  CAST(open_corrective AS BIGINT) AS open_corrective, last_reading_at, coalesce(has_baseline, false) AS has_baseline
+FROM scored LEFT JOIN (SELECT DISTINCT asset_id, site FROM assets) USING (asset_id)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators import health, metrics, views
+from plantpulse.plans.store import TableStore
+from plantpulse.session import work_folder
 from plantpulse.sources.tables import Tables, registry
 
 AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -28,11 +30,16 @@ def _health(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     return health.asset_health(t.readings, t.assets, t.work_orders, updated_at=as_of)
 
 
+def _stored_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` committed as table ``name`` of a new store under the work folder, as read back."""
+    return TableStore(spark, work_folder(spark, "derived")).write(name, rows)
+
+
 # --- time series and health -------------------------------------------------
 
 def daily_readings(spark, folder):
-    """Mean of each signal per asset and UTC day."""
-    return health.daily_readings(_t(spark, folder).readings)
+    """Mean of each signal per asset and UTC day, stored as a table and read back."""
+    return _stored_table(spark, "daily_readings", health.daily_readings(_t(spark, folder).readings))
 
 
 def signal_deviations(spark, folder):
@@ -43,13 +50,13 @@ def signal_deviations(spark, folder):
 
 def asset_health(spark, folder):
     """Health score, risk, failure probability, dominant signal and action per monitored asset."""
-    return _health(_t(spark, folder))
+    return _stored_table(spark, "asset_health", _health(_t(spark, folder)))
 
 
 def site_kpis(spark, folder):
     """Daily maintenance KPIs per site at the reporting moment."""
     t = _t(spark, folder)
-    return health.site_kpis(t.assets, t.work_orders, _health(t), AS_OF, updated_at=AS_OF)
+    return _stored_table(spark, "site_kpis", health.site_kpis(t.assets, t.work_orders, _health(t), AS_OF, updated_at=AS_OF))
 
 
 def asset_trend(spark, folder):
@@ -433,14 +440,14 @@ def table_inventory(spark, folder):
     """Exact row counts of the operational tables and the derived tables they yield."""
     from functools import reduce
     from pyspark.sql import DataFrame as _DF
+    from plantpulse.plans.store import path_exists
     from plantpulse.sources import schemas
     t = _t(spark, folder)
     parts = []
     for name in ["assets", "readings", "users", "work_orders", "permits", "lockouts", "status_history"]:
-        try:
-            df = t.table(name)
-        except Exception:
-            df = spark.createDataFrame([], schemas.OPERATIONAL[name])
+        if not path_exists(spark, t.path(name)):
+            t.use(name, spark.createDataFrame([], schemas.OPERATIONAL[name]))
+        df = t.table(name)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit("operational").alias("layer"), "row_count"))
     h = _health(t)

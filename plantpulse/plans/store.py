@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = file_system(spark, path)
+    return fs.exists(p)
+
+
 class TableStore:
     """Named, versioned parquet tables under one root folder."""
 
@@ -20,26 +31,15 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return fs.exists(p)
+    def _folders(self, name: str) -> list[int]:
+        """Numbers of all version folders of ``name``, those of failed writes included."""
+        p, fs = file_system(self.spark, f"{self.root}/{name}")
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
     def versions(self, name: str) -> list[int]:
         """Committed versions of ``name``, oldest first."""
-        p, fs = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if n.startswith("v") and n[1:].isdigit() and self._exists(f"{self.root}/{name}/{n}/_SUCCESS"):
-                out.append(int(n[1:]))
-        return sorted(out)
+        return [v for v in self._folders(name) if path_exists(self.spark, f"{self.path(name, v)}/_SUCCESS")]
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
@@ -58,8 +58,8 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Commit ``df`` as the next version of ``name`` and return it as read back."""
-        vs = self.versions(name)
-        target = self.path(name, (vs[-1] if vs else 0) + 1)
+        # A failed write leaves its folder behind, so its number is not used again.
+        target = self.path(name, max(self._folders(name), default=0) + 1)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -81,6 +81,10 @@ class Tables:
             self._cache[name] = read_parquet(self.spark, self.path(name), schemas.OPERATIONAL[name])
         return self._cache[name]
 
+    def use(self, name: str, rows: DataFrame) -> None:
+        """Takes ``rows`` for table ``name`` from now on."""
+        self._cache[name] = rows
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -90,12 +94,13 @@ def latest_version(df: DataFrame, key: str | list[str], version: str = "version"
 
     Rows that share key and version are copies, so any of them will do.  Done
     as an aggregate with ``max_by`` so it combines map-side before the shuffle
-    instead of sorting every row of a key in one task.
+    instead of sorting every row of a key in one task.  Each column has its own
+    aggregate: those that a query doesn't use are never read.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    rec = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_rec")
-    return df.groupBy(*keys).agg(rec).select(*keys, *[F.col(f"_rec.{c}").alias(c) for c in others])
+    latest = [F.max(c).alias(c) if c == version else F.max_by(c, version).alias(c) for c in others]
+    return df.groupBy(*keys).agg(*latest) if latest else df.select(*keys).distinct()
 
 
 def current_orders(work_orders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ for every asset whose open corrective orders changed since the stored health
 row, recomputes the site KPIs from the stored health, upserts the three tables
 and publishes their changed rows.  The same pass can be started without new
 readings when orders change (``orders_changed_pass``).  A failed pass is
-logged and the next one continues from the stored state.
+logged; its keys stay pending, and the next pass revises them with its own.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.functions.columns import utc_day
 from plantpulse.operators import health
 from plantpulse.plans.refresh import PassReport, commit_and_publish
-from plantpulse.plans.store import TableStore
+from plantpulse.plans.store import TableStore, path_exists
 from plantpulse.session import checkpoint_root
 from plantpulse.sources import schemas
 from plantpulse.sources.ingest import READING_COLS
@@ -40,10 +41,9 @@ class ContinuousRefresh:
         self.as_of = as_of
 
     def raw(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/raw").select(*READING_COLS)
-        except Exception:
+        if not path_exists(self.spark, f"{self.root}/raw"):
             return self.spark.createDataFrame([], schemas.READINGS)
+        return self.spark.read.parquet(f"{self.root}/raw").select(*READING_COLS)
 
     def _pass(self, new: DataFrame | None) -> PassReport:
         checkpoint_root(self.spark)
@@ -72,8 +72,27 @@ class ContinuousRefresh:
 
     def batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*READING_COLS).dropDuplicates().withColumn("day", utc_day("ts"))
-        new = _append_batch(self.spark, rows, f"{self.root}/raw", READING_COLS + ["day"], ["day"])
-        self._pass(new)
+        rows = rows.checkpoint(eager=True)
+        keys = rows.select("asset_id", "day").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
+        keys.write.mode("append").parquet(f"{self.root}/touched")
+        _append_batch(self.spark, rows, f"{self.root}/raw", READING_COLS + ["day"], ["day"])
+        self.pending_pass()
+
+    def pending(self) -> DataFrame:
+        """Keys and batch numbers of readings that no finished pass has covered yet."""
+        if not path_exists(self.spark, f"{self.root}/touched"):
+            return self.spark.createDataFrame([], "asset_id string, day date, batch long")
+        done = self.store.current("passes", T.StructType.fromDDL("batch long")).agg(F.max("batch")).first()[0]
+        keys = self.spark.read.parquet(f"{self.root}/touched")
+        return keys if done is None else keys.where(F.col("batch") > done)
+
+    def pending_pass(self) -> None:
+        """One pass over all pending keys, which are cleared once it has committed."""
+        keys = self.pending().checkpoint(eager=True)
+        last = keys.agg(F.max("batch")).first()[0]
+        if last is not None:
+            self._pass(keys)
+            self.store.write("passes", self.spark.createDataFrame([(last,)], "batch long"))
 
     def orders_changed_pass(self) -> PassReport:
         """A pass started by an order change rather than by new readings."""
@@ -81,4 +100,5 @@ class ContinuousRefresh:
 
     def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
         run_until_done(stream, guarded(self.batch, "continuous_refresh"), checkpoint, "continuous_refresh")
+        self.pending_pass()  # what failed in the last micro-batches
         return self.store.current("site_kpis", schemas.SITE_KPIS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators import latency, merge
-from plantpulse.plans.store import TableStore
+from plantpulse.plans.store import TableStore, path_exists
 from plantpulse.session import checkpoint_root
 from plantpulse.streaming.common import run_until_done
 
@@ -26,13 +26,13 @@ def windowed_throughput_stream(spark: SparkSession, stream: DataFrame, root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(spark)
         rows = batch.dropDuplicates(["request_id"]).withColumn("_w", win).checkpoint(eager=True)
-        try:
+        new = rows
+        if path_exists(spark, f"{root}/raw"):
             stored = spark.read.parquet(f"{root}/raw")
             new = rows.join(stored.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
-        except Exception:
-            new = rows
         new.write.mode("append").parquet(f"{root}/raw")
-        touched = new.select("_w").distinct()
+        # From the whole batch: a replay finds its rows stored and still revises their windows.
+        touched = rows.select("_w").distinct()
         raw = spark.read.parquet(f"{root}/raw").join(touched, "_w", "left_semi").drop("_w")
         fresh = latency.windowed_throughput(raw, width_seconds)
         current = store.current("windows", fresh.schema) if store.exists("windows") else None

@@ -25,12 +25,13 @@ def test_expected_profile_matches_formula(spark):
     ], schemas.ASSETS)
     got = scenario.expected_profile(assets, START, steps=60, step_minutes=10, drift=1.5).collect()
     assert {r.asset_id for r in got} == {"P1"} and len(got) == 60
-    base = scenario.NOMINAL["PUMP"]
+    # Usual value of a pump and relative swing over the day.
+    pump = {"vibration": (2.5, 0.02), "temperature": (65.0, 0.01), "pressure": (95.0, 0.005), "current": (180.0, 0.03)}
     for r in got:
         i = int((r.ts.replace(tzinfo=timezone.utc) - START).total_seconds() // 600)
         ramp = max(0.0, (i - 40) / 20)
         hour = (START + timedelta(minutes=10 * i)).hour
-        for s, b, amp in zip(scenario.SIGNALS, base, scenario.DAILY_AMPLITUDE):
+        for s, (b, amp) in pump.items():
             want = b * (1 + 0.5 * ramp) * (1 + amp * math.sin(2 * math.pi * hour / 24))
             assert abs(getattr(r, s) - _r3(want)) < 1e-9
 
