@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators import health, metrics, views
+from plantpulse.operators import health, metrics, monitoring, views
 from plantpulse.plans.store import TableStore
 from plantpulse.session import work_folder
 from plantpulse.sources.tables import Tables, registry
@@ -542,3 +542,28 @@ def order_detail(spark, folder):
     """Each enriched current order with its audit timeline and its permits, newest first."""
     t = _t(spark, folder)
     return views.order_detail(t.work_orders, t.users, t.assets, t.permits, t.status_history)
+
+
+# --- monitoring ----------------------------------------------------------------
+
+def time_in_status(spark, folder):
+    """How long orders stay in each workflow status, by site, and how many wait there now."""
+    t = _t(spark, folder)
+    return monitoring.time_in_status(t.status_history, t.work_orders, AS_OF)
+
+
+def downtime_calendar(spark, folder):
+    """Hours each asset was down on each day."""
+    return monitoring.downtime_calendar(_t(spark, folder).work_orders)
+
+
+def sensor_faults(spark, folder):
+    """Sensors that are missing, stuck or failing."""
+    t = _t(spark, folder)
+    return monitoring.sensor_faults(t.readings, t.assets)
+
+
+def deviation_episodes(spark, folder):
+    """When each signal left its normal range, how far, and whether it has come back."""
+    t = _t(spark, folder)
+    return monitoring.deviation_episodes(t.readings, t.assets)

@@ -73,6 +73,13 @@ COMMANDS = _schema(
     ("payload", COMMAND_PAYLOAD),
 )
 
+SHIFT_LOG = _schema(
+    ("seq", _L), ("ts", _TS), ("action", _S), ("user_id", _L), ("order_id", _L),
+    ("order_ref", _L), ("permit_ref", _L), ("lock_ref", _L), ("expected_version", _I),
+    ("to_status", _S), ("comment", _S), ("set_fields", _STRS),
+    ("payload", COMMAND_PAYLOAD),
+)
+
 REQUEST_LOG = _schema(
     ("request_id", _L), ("ts", _TS), ("operation", _S), ("statement", _S),
     ("latency_ms", _D), ("failed", _B),
@@ -105,6 +112,7 @@ OPERATIONAL = {
     "lockouts": LOCKOUTS,
     "status_history": STATUS_HISTORY,
     "commands": COMMANDS,
+    "shift_log": SHIFT_LOG,
     "request_log": REQUEST_LOG,
 }
 
@@ -122,6 +130,7 @@ KEYS = {
     "lockouts": ["lockout_id"],
     "status_history": ["event_id"],
     "commands": ["seq"],
+    "shift_log": ["seq"],
     "request_log": ["request_id"],
     "daily_readings": ["asset_id", "day"],
     "asset_health": ["asset_id"],
