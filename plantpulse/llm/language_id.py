@@ -9,7 +9,7 @@ grouped aggregation over all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,10 @@ from plantpulse.llm.common import short_batches, stored
 
 #: Hashed byte trigrams of a language model.
 TRIGRAMS = 1 << 14
-#: Languages are those declared by this share of the documents at least.
-LEAST_SHARE = 0.002
+#: Trigrams, about one for each letter, that the texts declared to be in a language must have for a model of it.
+LEAST_TRIGRAMS = 5_000
+#: Languages that a task counts before it passes their counts on.
+HELD_LANGUAGES = 64
 #: How often declared markup is right.
 MARKUP_RIGHT = 0.9
 #: Pages of a wider group that count like pages of the narrower one.
@@ -59,26 +61,35 @@ LETTER_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)
 
 
 def language_models(docs: DataFrame, text: Column, declared: Column) -> dict[str, np.ndarray]:
-    """Log probabilities of trigrams for every language that enough documents declare."""
-    rows = docs.select(text.alias("text"), declared.alias("language"))
-    shares = rows.groupBy("language").count().withColumn("share", F.col("count") / F.greatest(F.lit(1), F.lit(docs.count())))
-    # At most one over the least share.
-    languages = sorted(r[0] for r in shares.where(f"language is not null and share >= {LEAST_SHARE}").select("language").collect())
+    """Log probabilities of trigrams for every declared language with ``LEAST_TRIGRAMS`` of text, however rare it is."""
+
+    def sparse(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for language, n in counts.items():
+            gram = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(gram), pa.string()), pa.array(gram, pa.int32()), pa.array(n[gram])], ["language", "gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), TRIGRAMS), np.int64)
-        place = {x: i for i, x in enumerate(languages)}
+        counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for t, x in zip(batch["text"], batch["language"].to_pylist()):
-                if x in place:
-                    counts[place[x]] += np.bincount(trigrams(t.as_py()), minlength=TRIGRAMS)
-        which, gram = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(gram), pa.array(counts[which, gram])], ["language", "gram", "n"])
-
-    table = rows.mapInArrow(count, "language long, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), TRIGRAMS), 0.5)
-    counts[table["language"].to_numpy(), table["gram"].to_numpy()] += table["n"].to_numpy()
-    return dict(zip(languages, np.log(counts / counts.sum(1, keepdims=True))))
+                if x not in counts:
+                    if len(counts) == HELD_LANGUAGES:
+                        yield from sparse(counts)
+                        counts.clear()
+                    counts[x] = np.zeros(TRIGRAMS, np.int64)
+                counts[x] += np.bincount(trigrams(t.as_py()), minlength=TRIGRAMS)
+        yield from sparse(counts)
+
+    rows = docs.select(text.alias("text"), declared.alias("language")).where("language is not null")
+    sums = rows.mapInArrow(count, "language string, gram int, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    # A row per language, with one entry for each different trigram at most.
+    found = sums.groupBy("language").agg(F.sum("n").alias("total"), F.collect_list("gram").alias("grams"), F.collect_list("n").alias("counts"))
+    models = {}
+    for row in found.where(F.col("total") >= LEAST_TRIGRAMS).orderBy("language").toArrow().to_batches(1):
+        counts = np.full(TRIGRAMS, 0.5)
+        counts[row["grams"].flatten().to_numpy()] += row["counts"].flatten().to_numpy()
+        models[row["language"][0].as_py()] = np.log(counts / counts.sum()).astype(np.float32)
+    return models
 
 
 def text_evidence(models: dict[str, np.ndarray]):
@@ -97,26 +108,36 @@ def text_evidence(models: dict[str, np.ndarray]):
     return score
 
 
-def host_priors(rows: DataFrame, languages: list[str]) -> DataFrame:
-    """``host``, ``suffix`` and ``prior``: log shares of the languages on a host, smoothed by suffix and corpus.
+def texts_by_language(counts: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``found`` (number of texts by the place of their language) and ``texts``, their sum."""
+    sums = counts.groupBy(*keys, "best").agg(F.sum("n").alias("n"))
+    return sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("found"), F.sum("n").alias("texts"))
+
+
+def with_priors(rows: DataFrame, languages: int) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """``rows`` with the counts of their host and suffix, and a function that gives a language's share from them.
 
-    ``rows`` has ``host``, ``suffix`` and ``best``, the place of the likeliest language of each text.
+    ``rows`` has ``host``, ``suffix`` and ``text``, the evidence of each text.  A host's
+    shares are smoothed by those of its suffix, and these by the corpus.
     """
-    counts = [F.sum((F.col("best") == i).cast("double")).alias(f"n{i}") for i in range(len(languages))]
-    hosts = stored(rows.groupBy("host", "suffix").agg(*counts), "hosts")
-    sums = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))]
-    total = hosts.agg(*sums).first()
-    whole = sum(x or 0 for x in total) + len(languages)
-    base = [((x or 0) + 1) / whole for x in total]
-    everywhere = lambda prefix, above: [
-        (F.col(f"{prefix}{i}") + PRIOR_PAGES * above[i]) / (sum(F.col(f"{prefix}{j}") for j in range(len(languages))) + PRIOR_PAGES)
-        for i in range(len(languages))
-    ]
-    by_suffix = hosts.groupBy("suffix").agg(*sums)
-    by_suffix = by_suffix.select(F.col("suffix").alias("s"), F.array(*everywhere("n", [F.lit(x) for x in base])).alias("above"))
-    joined = hosts.join(by_suffix, F.col("suffix").eqNullSafe(F.col("s")))
-    shares = everywhere("n", [F.col("above")[i] for i in range(len(languages))])
-    return joined.select("host", "suffix", F.array(*[F.log(x) for x in shares]).alias("prior"))
+    best = (F.array_position("text", F.array_max("text")) - 1).cast("int")
+    likeliest = rows.select("host", "suffix", best.alias("best")).where(F.col("best") < languages)
+    counts = stored(likeliest.groupBy("host", "suffix", "best").agg(F.count(F.lit(1)).alias("n")), "hosts")
+    corpus = {r["best"]: r["n"] for r in counts.groupBy("best").agg(F.sum("n").alias("n")).collect()}  # one row per language
+    whole = sum(corpus.values()) + languages
+    base = F.array(*[F.lit((corpus.get(i, 0) + 1) / whole) for i in range(languages)])
+    hosts = stored(texts_by_language(counts, "host", "suffix"), "host-counts").select(
+        F.col("host").alias("h"), F.col("suffix").alias("s"), F.struct("found", "texts").alias("on_host")
+    )
+    suffixes = stored(texts_by_language(counts, "suffix"), "suffix-counts").select(F.col("suffix").alias("x"), F.struct("found", "texts").alias("on_suffix"))
+    joined = rows.join(hosts, F.col("host").eqNullSafe(F.col("h")) & F.col("suffix").eqNullSafe(F.col("s")), "left")
+    joined = joined.join(suffixes, F.col("suffix").eqNullSafe(F.col("x")), "left")
+
+    def smoothed(group: str, place: Column, above: Column) -> Column:
+        n, texts = (F.coalesce(x, F.lit(0)) for x in (F.element_at(f"{group}.found", place), F.col(f"{group}.texts")))
+        return (n + PRIOR_PAGES * above) / (texts + PRIOR_PAGES)
+
+    return joined, lambda place: smoothed("on_host", place, smoothed("on_suffix", place, base[place]))
 
 
 def identify_language(
@@ -125,42 +146,38 @@ def identify_language(
     """``docs`` with the struct column ``language_id``.
 
     Its fields: ``language``, ``probability`` and ``accepted``.  The languages
-    are those that enough documents declare.  A text is rejected, with the
-    language ``und``, if it has no letters (null and empty texts too) or fits a
-    uniform spread of letters better than any language.  Null evidence of the
-    other kinds leaves the decision to the rest; documents without a host share
-    one prior.  A column already called ``language_id`` is replaced.
+    are those that documents declare.  One with too little text for a model
+    can't be judged, so its documents stay with what they declare.  Any other
+    text is rejected, with the language ``und``, if it fits a uniform spread of
+    letters better than any language; texts without letters (null and empty
+    ones too) always are.  Null evidence of the other kinds leaves the decision
+    to the rest; documents without a host share one prior.  A column already
+    called ``language_id`` is replaced.
     """
     nothing = F.lit(None).cast("string")
     text, declared, host, suffix = (F.col("text") if text is None else text), *(nothing if x is None else x for x in (declared, host, suffix))
+    declared = F.when(~F.trim(declared).isin("", UNKNOWN), declared)
     short_batches(docs.sparkSession)
     models = language_models(docs, text, declared)
-    languages = list(models)
-    if not languages:
-        none = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
-        return docs.withColumn("language_id", none)
-    evidence = text_evidence(models)
+    names = F.array(*map(F.lit, models)).cast("array<string>")
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "language_id"]).alias("row")
-    rows = docs.select(own, declared.alias("declared"), host.alias("host"), suffix.alias("suffix"), evidence(text).alias("text"))
-    best = F.array_position("text", F.array_max("text")) - 1
-    priors = stored(host_priors(rows.select("host", "suffix", best.alias("best")), languages), "host-priors")
-    priors = priors.select(F.col("host").alias("h"), F.col("suffix").alias("s"), "prior")
-    wrong = (1 - MARKUP_RIGHT) / max(1, len(languages) - 1)
-    known = F.col("declared").isin(languages)
-    odds = [
-        F.col("text")[i] + F.col("prior")[i] + F.when(known, F.log(F.when(F.col("declared") == x, MARKUP_RIGHT).otherwise(wrong))).otherwise(0.0)
-        for i, x in enumerate(languages)
-    ]
-    joined = rows.join(priors, F.col("host").eqNullSafe(F.col("h")) & F.col("suffix").eqNullSafe(F.col("s")))
-    scored = joined.select("row", F.array(*odds).alias("odds"), F.col("text")[len(languages)].alias("none"))
+    rows = docs.select(own, declared.alias("declared"), host.alias("host"), suffix.alias("suffix"), text_evidence(models)(text).alias("text"))
+    joined, prior = with_priors(rows, len(models)) if models else (rows, None)
+    wrong = (1 - MARKUP_RIGHT) / max(1, len(models) - 1)
+    place = F.array_position(names, F.col("declared"))
+    markup = lambda i: F.when(place > 0, F.log(F.when(place == i + 1, MARKUP_RIGHT).otherwise(wrong))).otherwise(0.0)
+    odds = F.transform(F.slice("text", 1, len(models)), lambda x, i: x + F.log(prior(i)) + markup(i)) if models else F.array().cast("array<double>")
+    scored = joined.select("row", "declared", odds.alias("odds"), F.element_at("text", -1).alias("none"), (place == 0).alias("unjudged"))
     top = F.array_max("odds")
-    accepted = F.coalesce(top >= F.col("none"), F.lit(False))
+    fits = F.coalesce(top >= F.col("none"), F.lit(False))
+    stays = F.coalesce(F.col("unjudged") & F.col("none").isNotNull(), F.lit(False))
     share = 1 / F.aggregate("odds", F.lit(0.0), lambda s, x: s + F.exp(x - top))
-    name = F.array(*map(F.lit, languages))[(F.array_position("odds", top) - 1).cast("int")]
+    name = F.get(names, (F.array_position("odds", top) - 1).cast("int"))
     return scored.select(
         "row.*",
         F.struct(
-            F.when(accepted, name).otherwise(UNKNOWN).alias("language"), F.when(accepted, share).otherwise(0.0).alias("probability"),
-            accepted.alias("accepted"),
+            F.when(stays, F.col("declared")).when(fits, name).otherwise(UNKNOWN).alias("language"),
+            F.when(stays, MARKUP_RIGHT).when(fits, share).otherwise(0.0).alias("probability"),
+            (stays | fits).alias("accepted"),
         ).alias("language_id"),
     )

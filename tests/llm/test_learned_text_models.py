@@ -27,6 +27,19 @@ def test_languages(spark):
     assert language_id.identify_language(docs.limit(0), declared=F.col("declared")).count() == 0
 
 
+def test_rare_languages(spark):
+    rng = random.Random(3)
+    say = lambda sounds, k: " ".join(rng.choices(sounds, k=k))
+    # Invented words again; "cc" has a script of its own and "dd" too little text for a model.
+    cc, dd = ["λομι", "ρευκα", "θασω", "νιδο"], ["жуки", "шоры"]
+    rows = [(i, say(SOUNDS["aa"], 8), "aa", "aa") for i in range(2500)]
+    rows += [(3000 + i, say(cc, 500), "cc", "cc") for i in range(3)] + [(3100, say(cc, 40), None, "cc"), (3200, say(dd, 20), "dd", "dd"), (3201, "", "dd", "und")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string, true string")
+    got = language_id.identify_language(docs, declared=F.col("declared")).collect()
+    assert len(got) == len(rows) and all(r["language_id"]["language"] == r["true"] for r in got)
+    assert all(r["language_id"]["accepted"] == (r["true"] != "und") for r in got)
+
+
 def test_declared_languages_and_hosts(spark):
     page = spark.createDataFrame([("<!doctype html><HTML class=x lang='de-AT'>", "https://Blog.example.ORG:80/x")], "html string, url string")
     host = language_id.address_host(F.col("url"))
