@@ -38,12 +38,12 @@ def without_test_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes documents by their source's share, repeated ones several times, in training order."""
-    return in_training_order(curriculum_mix(docs))
+    return in_training_order(curriculum_mix(docs), "position")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes the token files and returns each document's place and checksum in them."""
-    return tokenized(spark, docs)
+    """Writes the token files in training order and returns each document's place and checksum in them."""
+    return tokenized(spark, docs, "position")
 
 
 STAGES = [

@@ -65,10 +65,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(spark, read(spark, folder, "documents"))
 
 
-def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Writes ``docs`` as token files and returns what a reader finds in them."""
+def tokenized(spark: SparkSession, docs: DataFrame, order: str | None = None) -> DataFrame:
+    """Writes ``docs`` as token files, by ``order`` or else by id, and returns what a reader finds in them."""
     path = f"{work_folder(spark, 'tokens')}/files"
-    write_token_files(docs, path)
+    write_token_files(docs, path, order=order)
     rows = read_token_files(spark, path).withColumn("found", unpacked_facts()("blocks"))
     return rows.select("doc_id", "start", "found.n_tokens", "found.ids_crc32")
 

@@ -124,7 +124,7 @@ def default_tokenizer() -> str:
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int, bounds: list) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``blocks`` and ``file``, the number of ``bounds`` up to its id, of every row of ``docs``."""
+    """``doc_id``, ``place``, ``n_tokens``, ``blocks`` and ``file``, the number of ``bounds`` up to its place, of every row of ``docs``."""
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -135,13 +135,13 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int, bounds:
                 part = batch.slice(start, end - start)
                 ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode([t or "" for t in part["text"].to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(map(pack_ids, ids), pa.binary()),
-                     pa.array([0 if i is None else bisect_right(bounds, i) for i in part["doc_id"].to_pylist()], pa.int32())],
-                    ["doc_id", "n_tokens", "blocks", "file"],
+                    [part["doc_id"], part["place"], pa.array(map(len, ids), pa.int64()), pa.array(map(pack_ids, ids), pa.binary()),
+                     pa.array([0 if i is None else bisect_right(bounds, i) for i in part["place"].to_pylist()], pa.int32())],
+                    ["doc_id", "place", "n_tokens", "blocks", "file"],
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(pack, f"doc_id {kind}, n_tokens long, blocks binary, file int")
+    kind, order = (docs.schema[c].dataType.simpleString() for c in ("doc_id", "place"))
+    return docs.mapInArrow(pack, f"doc_id {kind}, place {order}, n_tokens long, blocks binary, file int")
 
 
 def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,22 +155,23 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", tokenizer_file: str | None = None, end_id: int = 2
+    docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", tokenizer_file: str | None = None, end_id: int = 2,
+    order: str | None = None,
 ) -> None:
-    """Writes the token ids of every row of ``docs`` to a new folder ``path``, ordered by id.
+    """Writes the token ids of every row of ``docs`` to a new folder ``path``, ordered by the column ``order`` or else by id.
 
-    Ids of documents are numbers.  Each document ends with ``end_id``.  A null text counts as empty.  Null ids
-    come first; rows with the same id stand in order of length and content.
+    Both are numbers.  Each document ends with ``end_id``.  A null text counts as empty.  Nulls
+    come first; rows at the same place stand in order of id, length and content.
     Only packed ids are moved between tasks.  Other columns of ``docs`` are not read.
     """
     short_batches(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(order or doc_id).alias("place"), F.col(text).alias("text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The ids alone give the files' bounds, so that no text is encoded twice.
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
+    # The places alone give the files' bounds, so that no text is encoded twice.
+    cuts = rows.agg(F.percentile_approx("place", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
     bounds = sorted(set(cuts))
     packed = packed_documents(rows, tokenizer_file or default_tokenizer(), end_id, bounds)
-    ordered = packed.repartitionById(len(bounds) + 1, F.col("file")).sortWithinPartitions("doc_id", "n_tokens", "blocks")
+    ordered = packed.repartitionById(len(bounds) + 1, F.col("file")).sortWithinPartitions("place", "doc_id", "n_tokens", "blocks").drop("place")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema)
     ordered.mapInArrow(numbered, f"{kinds}, offset long").write.parquet(path)
 

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from plantpulse.llm import chunk_dedup, components, curriculum, fm_index, maxent_lm, page_text, simhash, token_blocks, url_filter
 from plantpulse.llm.common import tokens, words
 
@@ -190,6 +191,13 @@ def test_token_files(spark, docs, tmp_path):
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(got, got[1:])) and got[0]["start"] == 0
 
 
+def test_token_files_keep_the_training_order(spark, docs):
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").localCheckpoint()
+    got = corpus_pipeline.token_ids(spark, mixed, "").orderBy("start").collect()
+    want = [r["doc_id"] for r in mixed.orderBy("position", F.col("doc_id").asc_nulls_first()).collect()]
+    assert [r["doc_id"] for r in got] == want != sorted(want, key=lambda i: i or -1)
+
+
 def test_text_scores(docs):
     held = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
     rows, got = docs.collect(), maxent_lm.score_texts(docs, held).collect()
