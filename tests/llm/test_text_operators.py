@@ -256,3 +256,11 @@ def test_repeated_text_of_a_host_is_removed(spark):
     got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[90] == notice and got[91] == got[92] == ""
     assert len(got) == 33 and all(notice not in got[i] for i in range(30))
+
+
+def test_only_repeated_words_leave_a_block(spark):
+    notice = "this notice stands on each page of the site and says nothing new at all"
+    texts = some_texts(12, 6, 60)
+    pages = [(i, "http://h.org/", f"<div>w{i} {notice} {' '.join(f'{w}{i}' for w in t.split())}</div>") for i, t in enumerate(texts)]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: " ".join([f"w{i}", *[f"{w}{i}" for w in t.split()]]) for i, t in enumerate(texts)}
