@@ -264,3 +264,12 @@ def test_only_repeated_words_leave_a_block(spark):
     pages = [(i, "http://h.org/", f"<div>w{i} {notice} {' '.join(f'{w}{i}' for w in t.split())}</div>") for i, t in enumerate(texts)]
     got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {i: " ".join([f"w{i}", *[f"{w}{i}" for w in t.split()]]) for i, t in enumerate(texts)}
+
+
+def test_repeated_text_is_found_across_the_shards_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "SHARD_PAGES", 2)
+    notice = "we use small files to keep this site going as you like it"
+    pages = [(i, "http://h.org/", f"<div>{notice if i % 10 == 0 else ''} own{i}</div>") for i in range(60)]
+    pages += [(100 + i, "http://h.org/", "<div>copies of one page are no reason to take its text away</div>") for i in range(9)]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert len(got) == 69 and all(got[i] == f"own{i}" for i in range(60)) and all(got[i].startswith("copies of one page") for i in range(100, 109))
