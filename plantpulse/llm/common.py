@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantpulse.session import work_folder
 
@@ -61,3 +62,20 @@ def text_runs(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
         total += n
     if len(texts):
         yield start, len(texts)
+
+
+#: A group with over this share of all rows is joined by broadcast; there are at most 1,000 of them.
+LARGE_GROUP = 1 / 1000
+
+
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Each of ``rows`` with the columns of its group.
+
+    ``groups`` has one row for each ``key`` with its number of rows in ``size``;
+    ``total`` is the number of all rows.  Large groups are sent to every task, so that
+    their rows stay where they are; only the rows of the others are shuffled.
+    """
+    large = F.col(size) > total * LARGE_GROUP
+    spread = rows.join(F.broadcast(groups.where(large)), key)
+    rest = rows.join(F.broadcast(groups.where(large).select(key)), key, "left_anti")
+    return spread.unionByName(rest.join(groups.where(~large), key))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.llm.chunk_dedup import chunk_dedup
 from plantpulse.llm.curriculum import curriculum_mix
+from plantpulse.llm.fill_in_middle import fill_in_middle, restored
 from plantpulse.llm.fm_index import hit_words, test_passages
 from plantpulse.llm.language_id import identify_language
 from plantpulse.llm.maxent_lm import score_texts
@@ -19,6 +20,7 @@ from plantpulse.llm.simhash import simhash_groups
 from plantpulse.llm.token_blocks import read_token_files, unpacked_facts, write_token_files
 from plantpulse.llm.toxicity import fit_toxicity, toxicity
 from plantpulse.llm.url_filter import url_filter
+from plantpulse.llm.whitening import whiten
 from plantpulse.session import work_folder
 
 #: Rules of the crawl, longest first to win: host, then the start of the path.
@@ -111,3 +113,26 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     return main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def digest(text: Column) -> Column:
+    """SHA-256 of ``text`` in UTF-8, as lowercase hex."""
+    return F.sha2(text.cast("binary"), 256)
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, with checksums of the outcome and of the text rebuilt from it."""
+    docs = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        digest(F.col("fim.output")).alias("output_sha256"), digest(restored(F.col("fim.output"), F.col("fim.form"))).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    rows = whiten(read(spark, folder, "embeddings")).select("*", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error",
+    )
