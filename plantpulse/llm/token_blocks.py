@@ -12,15 +12,17 @@ block alone.  Layout of a document, all numbers little-endian:
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,8 +33,8 @@ BLOCK_IDS = 4096
 #: Share of a block's ids, in percent, that its width must hold.
 PERCENTILE = 97
 HEAD = struct.Struct("<IIBI")
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Words, and pieces of them, whose ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_PIECES = 400_000, 700_000
 #: Bytes of text that are split into words at once.
 SLICE_BYTES = 1_000_000
 
@@ -78,45 +80,65 @@ def unpack_ids(data: bytes) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.empty(0, np.uint32)
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+class Remembered(dict):
+    """Values of a function that are computed once, until there are too many."""
 
-    It suits tokenizers that drop white space and never join characters across
-    it or letters with signs; their ids of a text are those of its words in order.
-    """
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.compute(key)
+        return value
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
-        self.marks = dict(zip((b",", b"."), self._ids([b",", b"."])))
 
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words and of their pieces.
+
+    It suits byte-level tokenizers that drop white space and never join
+    characters across it.  A word is normalised and cut into pieces as the
+    tokenizer does it, and its model encodes each new piece once.
+    """
 
-    def _learn(self, new: set[bytes]) -> None:
-        """Remembers the ids of ``new`` words; letters before a comma or full stop are encoded without it, once."""
-        marked = [w for w in new if w[-1:] in self.marks and w[:-1].decode().isalpha()]
-        plain = list({w[:-1] for w in marked}.union(new.difference(marked)).difference(self.known))
-        for i in range(0, len(plain), 4096):
-            self.known.update(zip(plain[i : i + 4096], self._ids(plain[i : i + 4096])))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        parts = json.loads(model)
+        self.pattern = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.added = [x["content"] for x in parts["added_tokens"]]
+        self.letters = Remembered(self._letters, REMEMBERED_PIECES)
+        self.pieces = Remembered(self._piece_ids, REMEMBERED_PIECES)
+        self.words = Remembered(self._word_ids, REMEMBERED_WORDS)
+
+    def _letters(self, character: str) -> str:
+        """The letters that stand for the bytes of ``character`` in the model."""
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(character))
+
+    def _piece_ids(self, piece: str) -> bytes:
+        found = self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, piece)))
+        return struct.pack(f"<{len(found)}I", *[x.id for x in found])
+
+    def _word_ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        text = text.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(text)
+        if text.isalpha():
+            return self.pieces[text]
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        split = [t.encode().split() for t in texts]
-        self._learn({w for ws in split for w in ws if w not in self.known})
-        for ws in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4")
+        for text in texts:
+            if any(x in text for x in self.added):
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            else:
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, text.encode().split())), "<u4")
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(model: str) -> WordEncoder:
     """The encoder of this Python worker, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(Tokenizer.from_str(model))
+    return WordEncoder(model)
 
 
 def default_tokenizer() -> str:
