@@ -15,12 +15,17 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import stored
+from plantpulse.llm.common import joined_to_groups, stored
 
-#: A chunk has at least 512 characters and ends after white space that follows
-#: one of a few letter pairs, or at 4,096 characters; the end of a text closes
-#: its last chunk.
-CHUNK = r"(?s).{512,4096}?(?<=[a-eA-E0-4][g-rG-R5-9]\s)|.{1,4096}"
+#: Pairs of neighbouring letters that may end a chunk, by script: Latin ones before white space, others anywhere.
+#: Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, kana, Chinese and Korean.
+ENDS = (
+    r"[a-eA-E0-4][g-rG-R5-9]\s", "[α-ζ][ι-ρ]", "[а-з][к-т]", "[א-ה][ל-ש]", "[ا-ح][ر-م]", "[क-ठ][ड-ह]",
+    "[ก-ท][ธ-ฮ]", "[ぁ-そァ-ソ][た-んタ-ン]", "[一-徿][忀-濿]", "[가-뿿][쀀-힣]",
+)
+#: A chunk has at least 512 characters and ends after one of these pairs, or at
+#: 4,096 characters; the end of a text closes its last chunk.
+CHUNK = rf"(?s).{{512,4096}}?(?<={'|'.join(ENDS)})|.{{1,4096}}"
 
 
 def chunks(text: Column) -> Column:
@@ -69,7 +74,7 @@ def chunk_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
     groups = recipes.groupBy("recipe").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
-    return recipes.join(groups, "recipe").select(
+    return joined_to_groups(recipes, groups, "recipe", "group_size", recipes.count()).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         "group_size",

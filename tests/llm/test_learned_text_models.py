@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from plantpulse.llm import language_id, toxicity
@@ -56,3 +57,14 @@ def test_toxicity_of_held_out_texts(spark):
     got = docs.withColumn("score", toxicity.toxicity(model)("text")).where("doc_id % 3 = 1 or doc_id >= 900").collect()
     assert all((r["score"] >= 0.7) == (r["toxic"] == 1) for r in got)
     assert toxicity.fit_toxicity(docs.limit(0)).score("any") == 0.5
+
+
+def test_votes_alone_tell_toxic_rows_from_clean_ones():
+    rng = np.random.default_rng(5)
+    truth = rng.random(4000) < 0.2
+    fires = lambda toxic, clean: rng.random(4000) < np.where(truth, toxic, clean)
+    votes = [fires(0.5, 0.01) for _ in range(6)] + [fires(0.1, 0.1)]
+    votes += [votes[0]] * 5  # the same evidence five times more
+    given = np.where(rng.random(4000) < 0.1, ~truth, truth)  # one label in ten is wrong
+    found = toxicity.posterior_labels(np.array(votes, np.float32).T, given.astype(float))
+    assert ((found > 0.5) == truth).mean() > 0.96 > 0.92 > (given == truth).mean()

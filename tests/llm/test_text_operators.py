@@ -50,6 +50,16 @@ def test_exact_groups(docs):
     assert chunk_dedup.chunk_dedup(docs.limit(0)).count() == 0
 
 
+def test_chunks_of_every_script_follow_their_content(spark):
+    rng = random.Random(8)
+    letters = {"ru": "абвгдежзийклмнопрст ", "el": "αβγδεζηθικλμνξοπρ ", "zh": [chr(c) for c in range(0x4E00, 0x9000, 7)], "ar": "ابتثجحخدذرزسشصضطظعغفقكلم "}
+    for script, alphabet in letters.items():
+        text = "".join(rng.choices(alphabet, k=40_000))
+        df = spark.createDataFrame([(text,), ("x" + text,)], "text string")
+        one, other = (set(r[0]) for r in df.select(chunk_dedup.chunks(F.col("text"))).collect())
+        assert len(one & other) >= 0.9 * len(one) > 20, script
+
+
 def test_chunks_give_the_text_again_and_identifiers_are_verified(spark):
     text = "the quick brown fox, jumps 7 over it\n" * 900
     df = spark.createDataFrame([(text,), ("other",), ("z" * 5000,)], "text string")
@@ -192,7 +202,7 @@ def test_token_files(spark, docs, tmp_path):
 
 
 def test_token_files_keep_the_training_order(spark, docs):
-    mixed = corpus_pipeline.mixed_sources(spark, docs, "").localCheckpoint()
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").checkpoint()
     got = corpus_pipeline.token_ids(spark, mixed, "").orderBy("start").collect()
     want = [r["doc_id"] for r in mixed.orderBy("position", F.col("doc_id").asc_nulls_first()).collect()]
     assert [r["doc_id"] for r in got] == want != sorted(want, key=lambda i: i or -1)
@@ -273,3 +283,28 @@ def test_repeated_text_is_found_across_the_shards_of_a_host(spark, monkeypatch):
     pages += [(100 + i, "http://h.org/", "<div>copies of one page are no reason to take its text away</div>") for i in range(9)]
     got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert len(got) == 69 and all(got[i] == f"own{i}" for i in range(60)) and all(got[i].startswith("copies of one page") for i in range(100, 109))
+
+
+def test_broken_markup_is_read_and_surroundings_go_wherever_they_stand():
+    page = """<article>a<![foo[bar]]>b<p class="advert">buy<p>c &amp; d<ul><li class=notice>n<li>e</ul><p hidden>h</p>f
+        <div id="related-work">g</div><div class="related-posts">r</div></article><article class="comment">first!</article>"""
+    assert page_text.page_blocks(page) == (True, ["ab", "c & d", "e", "f", "g"])
+    rng = random.Random(1)
+    bits = ["<", ">", "<!", "<![", "]]>", "--", "&#x110000;", "&#0;", "<article", "<p hidden", "</p>", "</", ' class="ad"', "'", "=", "text", "<script>"]
+    for _ in range(3000):
+        page_text.page_blocks("".join(rng.choices(bits, k=12)))
+
+
+def test_ids_equal_the_tokenizer_on_odd_texts():
+    encoder = token_blocks.worker_encoder(open(token_blocks.default_tokenizer(), encoding="utf-8").read())
+    rng = random.Random(1)
+    texts = ["İ.", "'salut it's", "a\xa0b", "ΑΣ. ΣΑΣ", "<|endoftext|>x", "日本 语，。", "½²٣", "ﬁ Å K", "don't WE'LL 'D"]
+    texts += ["".join(rng.choices("aİ.,'sé\u0301ΣtLl1٣ \u2009\u200bßẞ🙂\x1c\x85<|>", k=12)) for _ in range(2000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_remembered_values_start_afresh():
+    seen = []
+    squares = token_blocks.Remembered(lambda x: seen.append(x) or x * x, 2)
+    assert [squares[x] for x in (1, 2, 1, 3, 1)] == [1, 4, 1, 9, 1] and seen == [1, 2, 3, 1]
