@@ -71,12 +71,24 @@ class ContinuousRefresh:
         return report
 
     def batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores one micro-batch and makes a pass."""
+        self.store_readings(batch, batch_id)
+        self.pending_pass()
+
+    def streamed_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """As ``batch``, but a failed pass is left to the next one.
+
+        Readings that can't be stored stop the stream, which brings them again.
+        """
+        self.store_readings(batch, batch_id)
+        guarded(lambda *_: self.pending_pass(), "continuous_refresh")(batch, batch_id)
+
+    def store_readings(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*READING_COLS).dropDuplicates().withColumn("day", utc_day("ts"))
         rows = rows.checkpoint(eager=True)
         keys = rows.select("asset_id", "day").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
         keys.write.mode("append").parquet(f"{self.root}/touched")
         _append_batch(self.spark, rows, f"{self.root}/raw", READING_COLS + ["day"], ["day"])
-        self.pending_pass()
 
     def pending(self) -> DataFrame:
         """Keys and batch numbers of readings that no finished pass has covered yet."""
@@ -99,6 +111,6 @@ class ContinuousRefresh:
         return self._pass(None)
 
     def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
-        run_until_done(stream, guarded(self.batch, "continuous_refresh"), checkpoint, "continuous_refresh")
+        run_until_done(stream, self.streamed_batch, checkpoint, "continuous_refresh")
         self.pending_pass()  # what failed in the last micro-batches
         return self.store.current("site_kpis", schemas.SITE_KPIS)

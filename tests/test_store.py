@@ -73,6 +73,25 @@ def test_a_failed_refresh_pass_is_made_up_by_the_next(spark, tmp_path, small, mo
     assert refresh.store.current("daily_readings").count() == 1 and refresh.pending().count() == 0
 
 
+def test_readings_that_cannot_be_stored_stop_the_stream_and_come_again(spark, tmp_path, small, monkeypatch):
+    t = Tables(spark, small)
+    refresh = ContinuousRefresh(spark, str(tmp_path), lambda: t.assets, lambda: t.work_orders, NOON)
+    first = _readings(spark, [(0, 2)])
+
+    def stop(*args):
+        raise OSError("made to fail")
+
+    with monkeypatch.context() as m:
+        m.setattr("plantpulse.streaming.refresh._append_batch", stop)
+        with pytest.raises(OSError):
+            refresh.streamed_batch(first, 0)
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "_pass", stop)
+        refresh.streamed_batch(first, 0)
+    refresh.pending_pass()
+    assert [r["vibration"] for r in refresh.store.current("daily_readings").collect()] == [2.0]
+
+
 def test_inventory_counts_absent_tables_as_empty(spark, small, tmp_path):
     Tables(spark, small).assets.write.parquet(f"{tmp_path}/assets.parquet")
     got = {r["table_name"]: r["row_count"] for r in jobs.table_inventory(spark, str(tmp_path)).collect()}
