@@ -77,13 +77,17 @@ def deviations_wide(
     span: timedelta = RECENT_SPAN,
 ) -> DataFrame:
     """One row per monitored asset with baseline, recent, deviation and normalized value per signal."""
-    w = _windows(readings, assets, signals, gap, span)
-    cols = [F.col("asset_id"), F.col("last_reading_at")]
+    return with_deviations(_windows(readings, assets, signals, gap, span), signals)
+
+
+def with_deviations(windows: DataFrame, signals: tuple[Signal, ...] = SIGNALS, keys: tuple[str, ...] = ("asset_id",)) -> DataFrame:
+    """Baseline and recent means, deviation and normalized value per signal of every row of ``windows``."""
+    cols = [F.col(k) for k in (*keys, "last_reading_at")]
     for s in signals:
         b, r = F.col(f"baseline_{s.name}"), F.col(f"recent_{s.name}")
         d = _deviation(b, r)
         cols += [b, r, d.alias(f"deviation_{s.name}"), (F.abs(d) / F.lit(s.sensitivity)).alias(f"n_{s.name}")]
-    return w.select(*cols)
+    return windows.select(*cols)
 
 
 def signal_deviations(
@@ -138,10 +142,10 @@ def failure_probability(score: Column) -> Column:
     return F.round(F.lit(1.0) / (F.lit(1.0) + F.exp((score - F.lit(45.0)) / F.lit(8.0))), 3)
 
 
-def score_health(wide: DataFrame, open_corrective: DataFrame, signals: tuple[Signal, ...] = SIGNALS) -> DataFrame:
+def score_health(wide: DataFrame, open_corrective: DataFrame, signals: tuple[Signal, ...] = SIGNALS, keys: tuple[str, ...] = ("asset_id",)) -> DataFrame:
     """Score, risk, probability, dominant signal and recommendation from wide deviations.
 
-    ``open_corrective`` has ``asset_id`` and ``open_corrective``; assets missing
+    ``open_corrective`` has the ``keys`` and ``open_corrective``; assets missing
     from it have none.
     """
     n = [F.col(f"n_{s.name}") for s in signals]
@@ -170,7 +174,7 @@ def score_health(wide: DataFrame, open_corrective: DataFrame, signals: tuple[Sig
         action = F.when(F.col("_first_worst") == s.name, F.lit(s.action)).otherwise(action)
 
     scored = (
-        wide.join(open_corrective.select("asset_id", "open_corrective"), "asset_id", "left")
+        wide.join(open_corrective.select(*keys, "open_corrective"), list(keys), "left")
         .withColumn("open_corrective", oc)
         .withColumn("_worst", worst)
         .withColumn("_first_worst", first_worst)
@@ -248,30 +252,38 @@ def site_kpis(
         F.count_if(recent_corrective).alias("_mttr_n"),
         F.count_if(is_open_order("status")).alias("_backlog"),
     )
-    h = health.groupBy("site").agg(
+    day = utc_day(ts_lit(as_of))
+    stamp = ts_lit(updated_at) if updated_at is not None else F.current_timestamp()
+    return kpi_rows(n.withColumn("day", day), o, health, ("site",)).withColumn("updated_at", stamp)
+
+
+def kpi_rows(sites: DataFrame, orders: DataFrame, health: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """KPIs of each row of ``sites``, which has ``site``, ``day`` and the number of assets ``_n``.
+
+    ``orders`` has by ``keys`` the cents of downtime ``_down_c`` and ``_mttr_c``, the number of repairs ``_mttr_n`` and the
+    ``_backlog``; ``health`` has a score and a risk per asset with the same keys.
+    """
+    h = health.groupBy(*keys).agg(
         F.count_if(F.col("risk").isin("HIGH", "CRITICAL")).alias("_high"),
         F.sum(F.round(F.col("health_score") * 10).cast("long")).alias("_h_t"),
         F.count("health_score").alias("_h_n"),
     )
-    day = utc_day(ts_lit(as_of))
-    stamp = ts_lit(updated_at) if updated_at is not None else F.current_timestamp()
     # Exact half-up rounding through integer arithmetic:
     # availability in hundredths = (360000 n - 5 cents) / (36 n),
     # MTTR in tenths = cents / (10 count), mean score in tenths = tenths / count.
     return (
-        n.join(o, "site", "left")
-        .join(h, "site", "left")
+        sites.join(orders, list(keys), "left")
+        .join(h, list(keys), "left")
         .withColumn("_av_num", F.lit(360000) * F.col("_n") - 5 * F.coalesce(F.col("_down_c"), F.lit(0)))
         .withColumn("_av_den", F.lit(36) * F.col("_n"))
         .withColumn("_mt_den", F.lit(10) * F.col("_mttr_n"))
         .select(
             "site",
-            day.alias("day"),
+            "day",
             (half_up_ratio("_av_num", "_av_den") / 100.0).alias("availability_pct"),
             F.when(F.col("_mttr_n") > 0, half_up_ratio("_mttr_c", "_mt_den") / 10.0).alias("mttr_hours"),
             F.coalesce(F.col("_backlog"), F.lit(0)).cast("long").alias("backlog"),
             F.coalesce(F.col("_high"), F.lit(0)).cast("long").alias("high_risk_assets"),
             F.when(F.col("_h_n") > 0, half_up_ratio("_h_t", "_h_n") / 10.0).alias("mean_health"),
-            stamp.alias("updated_at"),
         )
     )

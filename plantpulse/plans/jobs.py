@@ -8,17 +8,22 @@ lazy result DataFrame.  The operators themselves never read the clock.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators import health, metrics, monitoring, views
+from plantpulse.operators import health, metrics, monitoring, timeline, views
+from plantpulse.plans.loading import ReadingsStore
+from plantpulse.plans.loading import initial_load as load_all
+from plantpulse.plans.maintenance import maintenance_loop as run_loop
 from plantpulse.plans.store import TableStore
 from plantpulse.session import work_folder
 from plantpulse.sources.tables import Tables, registry
 
 AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
+#: Days whose versions of the derived tables are kept.
+FIRST_DAY, LAST_DAY = date(2026, 5, 3), date(2026, 6, 1)
 log = logging.getLogger("plantpulse.jobs")
 
 
@@ -95,6 +100,43 @@ def risk_counts(spark, folder):
     return metrics.risk_counts(_health(_t(spark, folder)))
 
 
+# --- history and loads --------------------------------------------------------
+
+def _health_versions(t: Tables, store: TableStore) -> DataFrame:
+    """Each day's version of the health table, stored by day."""
+    return store.write("asset_health", timeline.health_history(t.readings, t.assets, t.work_orders, FIRST_DAY, LAST_DAY), ["day"])
+
+
+def asset_health_history(spark, folder):
+    """Health score of every asset in each day's version of the health table, with its change from day to day."""
+    return timeline.score_changes(_health_versions(_t(spark, folder), TableStore(spark, work_folder(spark, "versions"))))
+
+
+def site_kpi_history(spark, folder):
+    """KPIs of every site in each day's version of the KPI table, with their changes from day to day."""
+    t, store = _t(spark, folder), TableStore(spark, work_folder(spark, "versions"))
+    kpis = timeline.kpi_history(t.assets, t.work_orders, _health_versions(t, store), FIRST_DAY, LAST_DAY)
+    return timeline.kpi_changes(store.write("site_kpis", kpis, ["day"]))
+
+
+def initial_load(spark, folder):
+    """First load of every raw extract, with an account of its rows."""
+    return load_all(_t(spark, folder), TableStore(spark, work_folder(spark, "installation")))
+
+
+def load_next_readings(spark, folder):
+    """The next readings extract loaded on top of the first; the asset-days that gained rows."""
+    t, store = _t(spark, folder), ReadingsStore(spark, work_folder(spark, "readings"))
+    store.load(t.readings, t.assets)
+    return store.load(t.readings_next, t.assets)
+
+
+def maintenance_loop(spark, folder):
+    """One turn of the maintenance loop: backlog of each site before and after predictive orders are opened."""
+    t, root = _t(spark, folder), work_folder(spark, "loop")
+    return run_loop(t.readings, t.assets, t.work_orders, t.users, TableStore(spark, f"{root}/stored"), TableStore(spark, f"{root}/serving"), AS_OF)
+
+
 # --- aggregates --------------------------------------------------------------
 
 def asset_census(spark, folder):

@@ -106,6 +106,7 @@ SITE_KPIS = _schema(
 OPERATIONAL = {
     "assets": ASSETS,
     "readings": READINGS,
+    "readings_next": READINGS,
     "users": USERS,
     "work_orders": WORK_ORDERS,
     "permits": PERMITS,
