@@ -28,10 +28,6 @@ def assert_unique(df: DataFrame, keys: list[str], what: str = "source") -> None:
         raise DuplicateKeys(f"{what} repeats key {[dup[0][k] for k in keys]}")
 
 
-def _differs(a: DataFrame, b: DataFrame, compare: list[str]) -> Column:
-    return reduce(lambda x, y: x | y, [~a[c].eqNullSafe(b[c]) for c in compare], F.lit(False))
-
-
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
     """Source rows replace matched target rows; new rows are added; target-only rows stay."""
     if check:

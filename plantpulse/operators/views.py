@@ -528,18 +528,3 @@ def order_detail(orders: DataFrame, users: DataFrame, assets: DataFrame, permits
         F.coalesce("timeline", F.array().cast(t_type)).alias("timeline"),
         F.coalesce("permits", F.array().cast(p_type)).alias("permits"),
     )
-
-
-def orders_by_count(orders: DataFrame) -> DataFrame:
-    """All current orders by status, largest count first (the unwindowed status summary)."""
-    cur = current_orders(orders)
-    return cur.groupBy("status").agg(F.count(F.lit(1)).alias("total")).orderBy(F.desc("total"), F.asc("status"))
-
-
-def raw_trend(readings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Daily means of chosen assets straight from raw readings (unrounded, identical rows once)."""
-    from plantpulse.functions.columns import exact_mean, utc_day
-    rows = readings.join(chosen.select("asset_id").distinct(), "asset_id", "left_semi").dropDuplicates()
-    return rows.groupBy("asset_id", utc_day("ts").alias("day")).agg(
-        *[exact_mean(s).cast("double").alias(s) for s in SIGNAL_NAMES]
-    )

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators import health, metrics, monitoring, timeline, views
+from plantpulse.operators.merge import upsert
 from plantpulse.plans.loading import ReadingsStore
 from plantpulse.plans.loading import initial_load as load_all
 from plantpulse.plans.maintenance import maintenance_loop as run_loop
+from plantpulse.plans.refresh import DERIVED_KEYS
 from plantpulse.plans.store import TableStore
 from plantpulse.session import work_folder
 from plantpulse.sources.tables import Tables, registry
@@ -35,16 +37,19 @@ def _health(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     return health.asset_health(t.readings, t.assets, t.work_orders, updated_at=as_of)
 
 
-def _stored_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """``rows`` committed as table ``name`` of a new store under the work folder, as read back."""
-    return TableStore(spark, work_folder(spark, "derived")).write(name, rows)
+def _stored_table(spark: SparkSession, name: str, rows: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """``rows`` upserted by key into table ``name`` of ``store``, by default a new one under the work folder, as read back."""
+    store = store or TableStore(spark, work_folder(spark, "derived"))
+    if store.exists(name):
+        rows = upsert(store.current(name), rows, DERIVED_KEYS[name], check=False)
+    return store.write(name, rows)
 
 
 # --- time series and health -------------------------------------------------
 
-def daily_readings(spark, folder):
-    """Mean of each signal per asset and UTC day, stored as a table and read back."""
-    return _stored_table(spark, "daily_readings", health.daily_readings(_t(spark, folder).readings))
+def daily_readings(spark, folder, store=None):
+    """Mean of each signal per asset and UTC day, upserted into the stored table."""
+    return _stored_table(spark, "daily_readings", health.daily_readings(_t(spark, folder).readings), store)
 
 
 def signal_deviations(spark, folder):
@@ -53,15 +58,15 @@ def signal_deviations(spark, folder):
     return health.signal_deviations(t.readings, t.assets)
 
 
-def asset_health(spark, folder):
-    """Health score, risk, failure probability, dominant signal and action per monitored asset."""
-    return _stored_table(spark, "asset_health", _health(_t(spark, folder)))
+def asset_health(spark, folder, store=None):
+    """Health score, risk, failure probability, dominant signal and action per monitored asset, upserted into the stored table."""
+    return _stored_table(spark, "asset_health", _health(_t(spark, folder)), store)
 
 
-def site_kpis(spark, folder):
-    """Daily maintenance KPIs per site at the reporting moment."""
+def site_kpis(spark, folder, store=None):
+    """Daily maintenance KPIs per site at the reporting moment, upserted into the stored table."""
     t = _t(spark, folder)
-    return _stored_table(spark, "site_kpis", health.site_kpis(t.assets, t.work_orders, _health(t), AS_OF, updated_at=AS_OF))
+    return _stored_table(spark, "site_kpis", health.site_kpis(t.assets, t.work_orders, _health(t), AS_OF, updated_at=AS_OF), store)
 
 
 def asset_trend(spark, folder):

@@ -80,8 +80,3 @@ def ensure_table(store: TableStore, name: str, schema: T.StructType, comment: st
             empty = empty.select(*[F.col(f.name).alias(f.name, metadata={"comment": comment}) for f in schema.fields])
         store.write(name, empty)
     return store.current(name)
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the data and schema at ``path`` (for tables that are never read while written)."""
-    df.write.mode("overwrite").parquet(path)

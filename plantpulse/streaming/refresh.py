@@ -4,8 +4,8 @@ Each micro-batch stores its new readings, revises the daily means of the
 (asset, day) keys it touched, recomputes health for the assets it touched and
 for every asset whose open corrective orders changed since the stored health
 row, recomputes the site KPIs from the stored health, upserts the three tables
-and publishes their changed rows.  The same pass can be started without new
-readings when orders change (``orders_changed_pass``).  A failed pass is
+and publishes their changed rows.  A stream of changed orders may feed the same
+query: an order change alone starts a pass too.  A failed pass is
 logged; its keys stay pending, and the next pass revises them with its own.
 """
 
@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.functions.columns import utc_day
 from plantpulse.operators import health
@@ -24,7 +25,7 @@ from plantpulse.plans.store import TableStore, path_exists
 from plantpulse.session import checkpoint_root
 from plantpulse.sources import schemas
 from plantpulse.sources.ingest import READING_COLS
-from plantpulse.streaming.common import guarded, run_until_done
+from plantpulse.streaming.common import guarded, run_until_done, start
 from plantpulse.streaming.readings import _append_batch
 
 
@@ -43,7 +44,7 @@ class ContinuousRefresh:
     def raw(self) -> DataFrame:
         if not path_exists(self.spark, f"{self.root}/raw"):
             return self.spark.createDataFrame([], schemas.READINGS)
-        return self.spark.read.parquet(f"{self.root}/raw").select(*READING_COLS)
+        return self.spark.read.schema(schemas.READINGS).parquet(f"{self.root}/raw").select(*READING_COLS)
 
     def _pass(self, new: DataFrame | None) -> PassReport:
         checkpoint_root(self.spark)
@@ -84,11 +85,18 @@ class ContinuousRefresh:
         guarded(lambda *_: self.pending_pass(), "continuous_refresh")(batch, batch_id)
 
     def store_readings(self, batch: DataFrame, batch_id: int) -> None:
+        """Appends the readings of ``batch`` and notes what the next pass must revise; a changed order is noted without an asset."""
+        changed = None
+        if "changed_order" in batch.columns:
+            changed, batch = batch.where("changed_order is not null"), batch.where("changed_order is null")
         rows = batch.select(*READING_COLS).dropDuplicates().withColumn("day", utc_day("ts"))
         rows = rows.checkpoint(eager=True)
-        keys = rows.select("asset_id", "day").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
-        keys.write.mode("append").parquet(f"{self.root}/touched")
-        _append_batch(self.spark, rows, f"{self.root}/raw", READING_COLS + ["day"], ["day"])
+        keys = rows.select("asset_id", "day").distinct()
+        if changed is not None:
+            keys = keys.unionByName(changed.limit(1).select(F.lit(None).cast("string").alias("asset_id"), F.lit(None).cast("date").alias("day")))
+        keys.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{self.root}/touched")
+        if not rows.isEmpty():
+            _append_batch(self.spark, rows, f"{self.root}/raw", READING_COLS + ["day"], ["day"])
 
     def pending(self) -> DataFrame:
         """Keys and batch numbers of readings that no finished pass has covered yet."""
@@ -110,7 +118,20 @@ class ContinuousRefresh:
         """A pass started by an order change rather than by new readings."""
         return self._pass(None)
 
-    def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
-        run_until_done(stream, self.streamed_batch, checkpoint, "continuous_refresh")
+    def run(self, stream: DataFrame, checkpoint: str, orders: DataFrame | None = None) -> DataFrame:
+        """Takes in all readings and changed orders available now and returns the KPIs."""
+        run_until_done(self._source(stream, orders), self.streamed_batch, checkpoint, "continuous_refresh")
         self.pending_pass()  # what failed in the last micro-batches
         return self.store.current("site_kpis", schemas.SITE_KPIS)
+
+    def start(self, stream: DataFrame, checkpoint: str, orders: DataFrame | None = None, interval: str = "1 minute") -> StreamingQuery:
+        """Starts a query that makes a pass in every ``interval`` in which readings or changed orders arrived."""
+        return start(self._source(stream, orders), self.streamed_batch, checkpoint, "continuous_refresh", interval)
+
+    @staticmethod
+    def _source(readings: DataFrame, orders: DataFrame | None) -> DataFrame:
+        """Both streams as one, so that one pass takes in what arrived in either."""
+        if orders is None:
+            return readings
+        changed = orders.select(F.col("order_id").alias("changed_order"))
+        return readings.select(*READING_COLS).unionByName(changed, allowMissingColumns=True)

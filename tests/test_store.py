@@ -12,6 +12,7 @@ from plantpulse.plans.store import TableStore
 from plantpulse.sources import schemas
 from plantpulse.sources.tables import Tables, current_orders
 from plantpulse.streaming import readings as streams
+from plantpulse.streaming.common import parquet_stream
 from plantpulse.streaming.refresh import ContinuousRefresh
 
 NOON = datetime(2026, 5, 1, 12, tzinfo=timezone.utc)
@@ -92,6 +93,28 @@ def test_readings_that_cannot_be_stored_stop_the_stream_and_come_again(spark, tm
     assert [r["vibration"] for r in refresh.store.current("daily_readings").collect()] == [2.0]
 
 
+def test_a_changed_order_alone_starts_a_pass(spark, tmp_path, tiny):
+    t = Tables(spark, tiny)
+    site, known = t.assets.first()["site"], {"status": "OPEN", "version": 1}
+    made_up = lambda ids: spark.createDataFrame([tuple({**known, "order_id": i, "site": site}.get(f.name) for f in schemas.WORK_ORDERS) for i in ids], schemas.WORK_ORDERS)
+    orders = [made_up(range(5))]
+    refresh = ContinuousRefresh(spark, f"{tmp_path}/state", lambda: t.assets, lambda: orders[-1], NOON)
+    source = lambda name, schema: parquet_stream(spark, f"{tmp_path}/{name}/*", schema)
+    t.readings.where("asset_id = 'AUR'").write.parquet(f"{tmp_path}/readings/0")
+    orders[0].write.parquet(f"{tmp_path}/orders/0")
+    backlog = lambda: refresh.store.current("site_kpis").agg({"backlog": "sum"}).first()[0]
+    refresh.run(source("readings", schemas.READINGS), f"{tmp_path}/checkpoint", source("orders", schemas.WORK_ORDERS))
+    assert backlog() == 5
+    orders.append(made_up(range(2)))
+    orders[-1].write.parquet(f"{tmp_path}/orders/1")
+    query = refresh.start(source("readings", schemas.READINGS), f"{tmp_path}/checkpoint", source("orders", schemas.WORK_ORDERS), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert backlog() == 2 and refresh.pending().isEmpty()
+
+
 def test_inventory_counts_absent_tables_as_empty(spark, small, tmp_path):
     Tables(spark, small).assets.write.parquet(f"{tmp_path}/assets.parquet")
     got = {r["table_name"]: r["row_count"] for r in jobs.table_inventory(spark, str(tmp_path)).collect()}
