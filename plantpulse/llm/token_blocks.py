@@ -34,7 +34,7 @@ BLOCK_IDS = 4096
 PERCENTILE = 97
 HEAD = struct.Struct("<IIBI")
 #: Words, and pieces of them, whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 400_000, 700_000
+REMEMBERED_WORDS, REMEMBERED_PIECES = 700_000, 1_000_000
 #: Bytes of text that are split into words at once.
 SLICE_BYTES = 1_000_000
 
