@@ -17,7 +17,7 @@ from plantpulse.llm.language_id import identify_language
 from plantpulse.llm.maxent_lm import score_texts
 from plantpulse.llm.page_text import main_text
 from plantpulse.llm.simhash import simhash_groups
-from plantpulse.llm.token_blocks import read_token_files, unpacked_facts, write_token_files
+from plantpulse.llm.token_blocks import REMEMBERED, read_token_files, unpacked_facts, write_token_files
 from plantpulse.llm.toxicity import fit_toxicity, toxicity
 from plantpulse.llm.url_filter import url_filter
 from plantpulse.llm.whitening import whiten
@@ -67,10 +67,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(spark, read(spark, folder, "documents"))
 
 
-def tokenized(spark: SparkSession, docs: DataFrame, order: str | None = None) -> DataFrame:
+def tokenized(spark: SparkSession, docs: DataFrame, order: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """Writes ``docs`` as token files, by ``order`` or else by id, and returns what a reader finds in them."""
     path = f"{work_folder(spark, 'tokens')}/files"
-    write_token_files(docs, path, order=order)
+    write_token_files(docs, path, order=order, remembered=remembered)
     rows = read_token_files(spark, path).withColumn("found", unpacked_facts()("blocks"))
     return rows.select("doc_id", "start", "found.n_tokens", "found.ids_crc32")
 

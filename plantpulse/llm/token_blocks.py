@@ -33,8 +33,8 @@ BLOCK_IDS = 4096
 #: Share of a block's ids, in percent, that its width must hold.
 PERCENTILE = 97
 HEAD = struct.Struct("<IIBI")
-#: Words, and pieces of them, whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 700_000, 1_000_000
+#: Words, and pieces of them, whose ids a worker remembers before it starts afresh.  Fewer take less memory and more time.
+REMEMBERED = 1_000_000
 #: Bytes of text that are split into words at once.
 SLICE_BYTES = 1_000_000
 
@@ -102,14 +102,14 @@ class WordEncoder:
     tokenizer does it, and its model encodes each new piece once.
     """
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_str(model)
         parts = json.loads(model)
         self.pattern = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = [x["content"] for x in parts["added_tokens"]]
-        self.letters = Remembered(self._letters, REMEMBERED_PIECES)
-        self.pieces = Remembered(self._piece_ids, REMEMBERED_PIECES)
-        self.words = Remembered(self._word_ids, REMEMBERED_WORDS)
+        self.letters = Remembered(self._letters, remembered)
+        self.pieces = Remembered(self._piece_ids, remembered)
+        self.words = Remembered(self._word_ids, 7 * remembered // 10)
 
     def _letters(self, character: str) -> str:
         """The letters that stand for the bytes of ``character`` in the model."""
@@ -135,23 +135,23 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(model: str) -> WordEncoder:
+def worker_encoder(model: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The encoder of this Python worker, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(model)
+    return WordEncoder(model, remembered)
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int, bounds: list) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int, bounds: list, remembered: int) -> DataFrame:
     """``doc_id``, ``place``, ``n_tokens``, ``blocks`` and ``file``, the number of ``bounds`` up to its place, of every row of ``docs``."""
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(model.value)
+        encoder = worker_encoder(model.value, remembered)
         for batch in batches:
             for start, end in text_runs(batch["text"], SLICE_BYTES):
                 part = batch.slice(start, end - start)
@@ -178,7 +178,7 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_token_files(
     docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", tokenizer_file: str | None = None, end_id: int = 2,
-    order: str | None = None,
+    order: str | None = None, remembered: int = REMEMBERED,
 ) -> None:
     """Writes the token ids of every row of ``docs`` to a new folder ``path``, ordered by the column ``order`` or else by id.
 
@@ -192,7 +192,7 @@ def write_token_files(
     # The places alone give the files' bounds, so that no text is encoded twice.
     cuts = rows.agg(F.percentile_approx("place", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
     bounds = sorted(set(cuts))
-    packed = packed_documents(rows, tokenizer_file or default_tokenizer(), end_id, bounds)
+    packed = packed_documents(rows, tokenizer_file or default_tokenizer(), end_id, bounds, remembered)
     ordered = packed.repartitionById(len(bounds) + 1, F.col("file")).sortWithinPartitions("place", "doc_id", "n_tokens", "blocks").drop("place")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema)
     ordered.mapInArrow(numbered, f"{kinds}, offset long").write.parquet(path)
