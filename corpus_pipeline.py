@@ -43,7 +43,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Writes the token files in training order and returns each document's place and checksum in them."""
-    return tokenized(spark, docs, "position")
+    return tokenized(spark, docs, "position", remembered=400_000)  # the workers of earlier stages hold memory too
 
 
 STAGES = [
