@@ -1,7 +1,7 @@
-"""Shift-handover safety views: permits about to expire and the padlock audit trail.
+"""Safety views: permits about to expire, the padlock audit trail, machines that ran while locked, and work outside permits.
 
-Both read the permit and lockout tables as they are and report on a pinned
-moment ``as_of``; neither changes any state.
+All read the tables as they are; those that need a moment report on a pinned
+``as_of``.  None changes any state.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.functions.columns import rounded_hours_between, ts_lit
+from plantpulse.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, rounded_hours_between, ts_lit
 from plantpulse.functions.ordering import positions_within
 from plantpulse.functions.vocab import ACTIVE_PERMIT
 from plantpulse.operators.views import open_locks
@@ -114,3 +114,56 @@ def padlock_trail(lockouts: DataFrame, permits: DataFrame, users: DataFrame, as_
             .alias("overlaps_earlier"),
         )
     )
+
+
+def running_while_locked(lockouts: DataFrame, permits: DataFrame, orders: DataFrame, readings: DataFrame) -> DataFrame:
+    """Electrical padlocks under which the locked asset drew current, with the readings that show it.
+
+    Days that a padlock covers whole use the day's totals; single readings are
+    compared for its first and last day only.
+    """
+    runs = F.coalesce((F.col("current") > 0) & (F.col("current") < float("inf")), F.lit(False))
+    day = lambda at: F.floor(at / F.lit(MICROS_PER_DAY))
+    rows = readings.dropDuplicates().select("asset_id", F.unix_micros("ts").alias("at"), F.when(runs, F.col("current")).alias("amps")).where(
+        "at is not null").withColumn("day", day(F.col("at")))
+    first, last = (readings.agg(F.unix_micros(f("ts"))).scalar() for f in (F.min, F.max))
+    locks = (
+        lockouts.dropDuplicates().where("energy_kind = 'ELECTRICAL' and applied_at is not null")
+        .join(current_permits(permits).select("permit_id", "order_id"), "permit_id")
+        .join(current_orders(orders).select("order_id", "asset_id"), "order_id")
+        # Time before the first reading and after the last one has nothing to show.
+        .withColumn("start", F.greatest(F.unix_micros("applied_at"), first))
+        .withColumn("end", F.least(F.unix_micros("removed_at"), last + 1)).where("start < end")
+        .select("lockout_id", "order_id", "asset_id", "start", "end")
+    )
+    days = locks.withColumn("day", F.explode(F.sequence(day(F.col("start")), day(F.col("end") - 1))))
+    whole = (F.col("start") <= F.col("day") * MICROS_PER_DAY) & (F.col("end") >= (F.col("day") + 1) * MICROS_PER_DAY)
+    ran = F.when(F.col("amps").isNotNull(), F.col("at"))
+    totals = [F.count(F.lit(1)).alias("readings"), F.count("amps").alias("running"), F.min(ran).alias("first"), F.max(ran).alias("last"), F.max("amps").alias("amps")]
+    by_lock = ["lockout_id", "order_id", "asset_id"]
+    full = days.where(whole).join(rows.groupBy("asset_id", "day").agg(*totals), ["asset_id", "day"])
+    edges = days.where(~whole).join(rows, ["asset_id", "day"]).where("at >= start and at < end").groupBy(*by_lock, "day").agg(*totals)
+    return full.select(*edges.columns).unionByName(edges).groupBy(*by_lock).agg(
+        F.sum("readings").alias("readings"), F.sum("running").alias("running"), F.timestamp_micros(F.min("first")).alias("first_running_at"),
+        F.timestamp_micros(F.max("last")).alias("last_running_at"), F.max("amps").alias("max_current")).where("running > 0")
+
+
+def work_outside_permit(orders: DataFrame, permits: DataFrame, as_of: datetime) -> DataFrame:
+    """Orders worked on at moments that no started permit of theirs was valid for, with the uncovered hours.
+
+    Permits that overlap cover their common time once.
+    """
+    done = F.when(F.col("status") == "COMPLETED", F.col("completed_at")).when(F.col("status") == "IN_PROGRESS", ts_lit(as_of))
+    work = current_orders(orders).select("order_id", "site", "asset_id", F.unix_micros("started_at").alias("start"), F.unix_micros(done).alias("end")).where("start < end")
+    valid = current_permits(permits).where("status in ('IN_PROGRESS', 'CLOSED') and valid_from < valid_to").select(
+        "order_id", F.unix_micros("valid_from").alias("valid_from"), F.unix_micros("valid_to").alias("valid_to"))
+    # The end of the work stands as one more, empty interval, so that the time after the last permit is a gap like any other.
+    interval = lambda start, end: F.struct(start.alias("from"), end.alias("to"))
+    end = F.col("end")
+    covered = F.when((F.col("valid_from") < end) & (F.col("valid_to") > F.col("start")), interval(F.greatest("valid_from", "start"), F.least("valid_to", end)))
+    pieces = work.join(valid, "order_id", "left").select(*work.columns, F.explode(F.array(covered, interval(end, end))).alias("piece")).where("piece is not null")
+    earlier = Window.partitionBy("order_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = pieces.withColumn("reached", F.coalesce(F.max("piece.to").over(earlier), "start")).withColumn("gap", F.greatest(F.lit(0), F.col("piece.from") - F.col("reached")))
+    hour = float(MICROS_PER_HOUR)
+    return gaps.where("gap > 0").groupBy("order_id", "site", "asset_id", ((end - F.col("start")) / hour).alias("work_hours")).agg(
+        (F.sum("gap") / hour).alias("uncovered_hours"), F.timestamp_micros(F.min("reached")).alias("uncovered_from"))

@@ -10,6 +10,7 @@ sums over the versions give every day's figures.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,19 +88,30 @@ def open_changes(orders: DataFrame, days: Days) -> DataFrame:
         "_to", F.when(closed.isNotNull(), F.col("_to")).otherwise(days.count))
 
 
-def health_history(readings: DataFrame, assets: DataFrame, orders: DataFrame, first: date, last: date) -> DataFrame:
-    """Health result of every asset on each day from ``first`` to ``last``, from what was known at its midnight."""
+def scored_days(readings: DataFrame, assets: DataFrame, orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Scores of every asset on each day from ``first`` to ``last``, with the deviations behind them."""
     days = Days(first, last)
     corrective = open_changes(orders, days).where("kind = 'CORRECTIVE'")
     change = F.explode(F.array(F.struct(F.col("_from").alias("at"), F.lit(1).alias("n")), F.struct(F.col("_to").alias("at"), F.lit(-1).alias("n"))))
     open_corrective = days.running(corrective.select("asset_id", change.alias("c")).select("asset_id", "c.*"), ["asset_id"], ["n"])
     keys = ("asset_id", "day")
     wide = with_deviations(health_windows(readings, assets, days), keys=keys)
-    scored = score_health(wide, open_corrective.withColumnRenamed("n", "open_corrective"), keys=keys)
+    return score_health(wide, open_corrective.withColumnRenamed("n", "open_corrective"), keys=keys)
+
+
+def health_history(readings: DataFrame, assets: DataFrame, orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Health result of every asset on each day from ``first`` to ``last``, from what was known at its midnight."""
+    scored = scored_days(readings, assets, orders, first, last)
     sites = registry(assets).select("asset_id", "site").dropDuplicates(["asset_id"])
     return scored.join(sites, "asset_id").select("asset_id", "site", "day", "health_score", "risk", "failure_prob_30d", "dominant_signal", "open_corrective", "last_reading_at")
 
 
+def risk_days(readings: DataFrame, assets: DataFrame, orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Risk class of every asset on each day; UNSCORED where a signal has no deviation, as its full score then says nothing."""
+    unknown = reduce(Column.__or__, [F.col(f"deviation_{s.name}").isNull() for s in SIGNALS])
+    return scored_days(readings, assets, orders, first, last).select("asset_id", "day", F.when(unknown, "UNSCORED").otherwise(F.col("risk")).alias("risk"))
+
+
 def score_changes(history: DataFrame) -> DataFrame:
     """Each asset's score and risk by day, with its score of the day before and the change since."""
     before = history.select("asset_id", F.date_add("day", 1).alias("day"), F.col("health_score").alias("previous_score"))

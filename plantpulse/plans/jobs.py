@@ -8,13 +8,14 @@ lazy result DataFrame.  The operators themselves never read the clock.
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators import health, metrics, monitoring, timeline, views
+from plantpulse.operators import health, joint, metrics, monitoring, reliability, safety, timeline, views
 from plantpulse.operators.merge import upsert
+from plantpulse.plans import backlog
 from plantpulse.plans.loading import ReadingsStore
 from plantpulse.plans.loading import initial_load as load_all
 from plantpulse.plans.maintenance import maintenance_loop as run_loop
@@ -243,14 +244,12 @@ def permit_readiness(spark, folder):
 
 def permit_expiry_watch(spark, folder):
     """Active permits ending within the next 12 hours, or already past their end, by site."""
-    from plantpulse.operators import safety
     t = _t(spark, folder)
     return safety.permit_expiry_watch(t.permits, t.work_orders, t.lockouts, AS_OF, hours=12)
 
 
 def padlock_audit_trail(spark, folder):
     """Every padlock use in application order, with uses overlapping an earlier one flagged."""
-    from plantpulse.operators import safety
     t = _t(spark, folder)
     return safety.padlock_trail(t.lockouts, t.permits, t.users, AS_OF)
 
@@ -614,3 +613,61 @@ def deviation_episodes(spark, folder):
     """When each signal left its normal range, how far, and whether it has come back."""
     t = _t(spark, folder)
     return monitoring.deviation_episodes(t.readings, t.assets)
+
+
+def joint_anomalies(spark, folder):
+    """Readings whose signals don't go together as they normally do on their asset, though each alone looks normal."""
+    t = _t(spark, folder)
+    return joint.joint_anomalies(t.readings, t.assets)
+
+
+# --- reliability ---------------------------------------------------------------
+
+def failure_free_time(spark, folder):
+    """Share of runs between failures that last longer than so many days, by asset kind."""
+    t = _t(spark, folder)
+    return reliability.failure_free_time(t.work_orders, t.assets, AS_OF)
+
+
+def drift_forecast(spark, folder):
+    """Where each signal will be in 30 days at its present drift, and when it turns critical."""
+    t = _t(spark, folder)
+    return reliability.drift_forecast(t.readings, t.assets)
+
+
+def repair_effect(spark, folder):
+    """Whether each signal came back to normal with each finished repair."""
+    t = _t(spark, folder)
+    return reliability.repair_effect(t.work_orders, t.readings, t.assets)
+
+
+def health_backtest(spark, folder):
+    """How often, and how soon, each risk class was followed by a failure within a week."""
+    t = _t(spark, folder)
+    return reliability.failures_after(timeline.risk_days(t.readings, t.assets, t.work_orders, FIRST_DAY, LAST_DAY - timedelta(7)), t.work_orders)
+
+
+# --- safety and backlog --------------------------------------------------------
+
+def running_while_locked(spark, folder):
+    """Electrical padlocks under which the locked asset drew current."""
+    t = _t(spark, folder)
+    return safety.running_while_locked(t.lockouts, t.permits, t.work_orders, t.readings)
+
+
+def work_outside_permit(spark, folder):
+    """Orders worked on at times without a valid permit."""
+    t = _t(spark, folder)
+    return safety.work_outside_permit(t.work_orders, t.permits, AS_OF)
+
+
+def plan_open_orders(spark, folder):
+    """Every open order after planning, with technicians assigned evenly."""
+    t = _t(spark, folder)
+    return backlog.plan_open_orders(t.work_orders, t.users, t.status_history, work_folder(spark, "planning"), AS_OF)
+
+
+def merge_duplicate_orders(spark, folder):
+    """Backlog orders that report the same work, all but one of each set cancelled unless in progress."""
+    t = _t(spark, folder)
+    return backlog.merge_duplicate_orders(t.work_orders, t.permits, t.status_history, work_folder(spark, "duplicates"), AS_OF)

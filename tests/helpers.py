@@ -66,3 +66,8 @@ def assert_same_rows(got, want, key_len: int, tol: float = 1e-9):
     assert not missing and not extra, f"missing {missing} extra {extra}"
     bad = [(k, g[k], w[k]) for k in w if not all(_close(a, b, tol) for a, b in zip(g[k], w[k]))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+
+
+def partial_rows(spark, schema, rows):
+    """Made-up rows given by some of their columns; the rest are null."""
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)

@@ -58,6 +58,14 @@ CASES = {
     "padlock_audit_trail": (jobs.padlock_audit_trail, ["lockout_id"],
                             ["padlock", "position", "permit_id", "order_id", "isolation_point", "energy_kind",
                              "applied_at", "removed_at", "still_on", "held_hours", "overlaps_earlier"]),
+    "failure_free_time": (jobs.failure_free_time, ["kind", "days"], ["at_risk", "failed", "survival"]),
+    "drift_forecast": (jobs.drift_forecast, ["asset_id", "signal"], ["level", "level_in_30_days", "days_to_critical"]),
+    "repair_effect": (jobs.repair_effect, ["order_id", "signal"], ["asset_id", "baseline", "before", "after", "effect"]),
+    "running_while_locked": (jobs.running_while_locked, ["lockout_id"],
+                             ["order_id", "asset_id", "readings", "running", "first_running_at", "last_running_at", "max_current"]),
+    "work_outside_permit": (jobs.work_outside_permit, ["order_id"], ["site", "asset_id", "work_hours", "uncovered_hours", "uncovered_from"]),
+    "plan_open_orders": (jobs.plan_open_orders, ["order_id"], ["site", "status", "version", "newly_assigned"]),
+    "merge_duplicate_orders": (jobs.merge_duplicate_orders, ["order_id"], ["kept_order_id", "action", "priority", "cancelled_permits"]),
 }
 
 
