@@ -510,7 +510,7 @@ def table_inventory(spark, folder):
 
 def ingest_readings(spark, folder):
     """Clean, de-duplicated readings written partitioned by day; unknown assets quarantined."""
-    from plantpulse.sources.ingest import READING_COLS, append_new, split_readings
+    from plantpulse.sources.ingest import READING_COLS, append_new, known_readings, split_readings
     from plantpulse.session import work_folder
     t = _t(spark, folder)
     root = work_folder(spark, "ingest")
@@ -519,7 +519,7 @@ def ingest_readings(spark, folder):
     append_new(bad, None, f"{root}/quarantine", READING_COLS + ["reason"])
     stored = spark.read.parquet(f"{root}/readings")
     # A second load of the same input adds nothing.
-    append_new(clean, stored, f"{root}/readings", READING_COLS + ["day"], partition_by=["day"])
+    append_new(known_readings(t.readings, t.assets), stored, f"{root}/readings", READING_COLS + ["day"], partition_by=["day"])
     return spark.read.parquet(f"{root}/readings").select(*READING_COLS, "day")
 
 
