@@ -31,7 +31,11 @@ def daily_readings(readings: DataFrame, signals: tuple[Signal, ...] = SIGNALS) -
     columns, which spreads a hot asset evenly; the daily aggregate then combines
     map-side, so only one partial row per asset-day and task crosses the network.
     """
-    distinct = readings.dropDuplicates()
+    return daily_means(readings.dropDuplicates(), signals)
+
+
+def daily_means(distinct: DataFrame, signals: tuple[Signal, ...] = SIGNALS) -> DataFrame:
+    """As ``daily_readings``, for rows that are known to be distinct."""
     return (
         distinct.groupBy("asset_id", utc_day("ts").alias("day"))
         .agg(*[round_half_up(F.round(exact_mean(s.name), s.daily_places), s.daily_places).alias(s.name) for s in signals])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators.health import daily_readings
+from plantpulse.operators.health import daily_means
 from plantpulse.plans.store import TableStore, ensure_table, path_exists
 from plantpulse.session import checkpoint_root
 from plantpulse.sources import schemas
@@ -88,13 +88,16 @@ class ReadingsStore:
         # One entry for each day of the extract.
         of_days = lambda rows, days: rows.where(F.col("day").isin(days) if days else F.lit(False))
         days = lambda rows: [r["day"] for r in rows.select("day").distinct().collect()]
-        new = not_stored(clean, of_days(self.readings(), days(clean)), [*READING_COLS, "day"]).checkpoint(eager=True)
+        new = clean
+        if path_exists(self.spark, self.readings_path):
+            new = not_stored(clean, of_days(self.readings(), days(clean)), [*READING_COLS, "day"]).checkpoint(eager=True)
         touched = days(new)
         before = of_days(self.readings(), touched).checkpoint(eager=True)
         keys = ["asset_id", "day"]
         gained = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_added"))
         had = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_before"))
-        daily = daily_readings(before.unionByName(new).join(gained, keys, "left_semi").select(*READING_COLS)).checkpoint(eager=True)
+        # Stored rows are distinct, and none of the new ones is among them.
+        daily = daily_means(before.unionByName(new).join(gained, keys, "left_semi").select(*READING_COLS)).checkpoint(eager=True)
         others = of_days(self.daily(), touched).join(daily, keys, "left_anti").checkpoint(eager=True)
         if touched:
             whole = others.unionByName(daily.select(*others.columns)).repartition("day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from plantpulse.plans.loading import ReadingsStore
 from plantpulse.session import work_folder
 from plantpulse.sources import schemas
 from plantpulse.sources.ingest import READING_COLS, append_new, known_readings
@@ -22,3 +23,14 @@ def test_a_new_row_that_comes_twice_is_appended_once(spark):
     known_readings(readings(spark, 1, 2), assets).write.parquet(path)
     append_new(known_readings(readings(spark, 2, 3, 3), assets), spark.read.parquet(path), path, [*READING_COLS, "day"])
     assert sorted(r.ts.minute for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_a_first_load_compares_with_nothing(spark, monkeypatch):
+    from plantpulse.plans import loading
+
+    calls, compare = [], loading.not_stored
+    monkeypatch.setattr(loading, "not_stored", lambda *a: calls.append(1) or compare(*a))
+    assets, store = spark.createDataFrame([("A1",)], "asset_id string"), ReadingsStore(spark, work_folder(spark, "first-load"))
+    assert [r.vibration for r in store.load(readings(spark, 1, 1, 2), assets).collect()] == [1.5] and not calls
+    changed = store.load(readings(spark, 2, 6, 6), assets).collect()
+    assert [(r.change, r.rows_before, r.rows_added, r.vibration) for r in changed] == [("update", 2, 1, 3.0)] and calls
