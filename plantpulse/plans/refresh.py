@@ -45,12 +45,13 @@ def commit_and_publish(store: TableStore, serving: TableStore | None, name: str,
     keys = DERIVED_KEYS[name]
     before = store.current(name, schemas.DERIVED[name])
     after = store.write(name, merge.upsert(before, result.select(*before.columns), keys))
-    feed = merge.change_feed(before, after, keys, _compare_cols(name)).cache()
+    checkpoint_root(store.spark)
+    # Unlike cached rows, checkpointed ones get partitions that fit their size; the copy has as many files.
+    feed = merge.change_feed(before, after, keys, _compare_cols(name)).checkpoint(eager=True)
     counts = merge.change_counts(feed).first().asDict()
     if serving is not None:
         copy = serving.current(name, schemas.DERIVED[name])
         serving.write(name, merge.apply_changes(copy, feed, keys))
-    feed.unpersist()
     report.tables[name] = after
     report.changes[name] = counts
     return after
@@ -63,7 +64,6 @@ def refresh_pass(readings: DataFrame, assets: DataFrame, orders: DataFrame, stor
     commit_and_publish(store, serving, "daily_readings", health.daily_readings(readings), report)
     # The pass's own health rows feed the KPIs; materialize them once so the
     # upsert and the KPI aggregate read the same rows without recomputing them.
-    checkpoint_root(readings.sparkSession)
     h = health.asset_health(readings, assets, orders, updated_at=as_of).checkpoint(eager=True)
     commit_and_publish(store, serving, "asset_health", h, report)
     commit_and_publish(store, serving, "site_kpis", health.site_kpis(assets, orders, h, as_of, updated_at=as_of), report)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantpulse.plans import jobs
+from plantpulse.plans.refresh import PassReport, commit_and_publish
 from plantpulse.plans.store import TableStore
 from plantpulse.sources import schemas
 from plantpulse.sources.tables import Tables, current_orders
@@ -119,3 +120,19 @@ def test_inventory_counts_absent_tables_as_empty(spark, small, tmp_path):
     Tables(spark, small).assets.write.parquet(f"{tmp_path}/assets.parquet")
     got = {r["table_name"]: r["row_count"] for r in jobs.table_inventory(spark, str(tmp_path)).collect()}
     assert got["assets"] > 0 and got["readings"] == got["work_orders"] == got["daily_readings"] == 0
+
+
+def test_few_changes_are_published_in_few_files(spark, tmp_path):
+    store, serving = TableStore(spark, str(tmp_path / "derived")), TableStore(spark, str(tmp_path / "serving"))
+    rows = spark.range(2000).select(F.concat(F.lit("A"), "id").alias("asset_id"), F.lit("2026-05-01").cast("date").alias("day"))
+    rows = rows.select("*", *[F.lit(1.0).cast(f.dataType).alias(f.name) for f in schemas.DAILY_READINGS.fields if f.name not in rows.columns])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        report = PassReport()
+        commit_and_publish(store, serving, "daily_readings", rows, report)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    copy = serving.current("daily_readings")
+    assert report.changes["daily_readings"]["inserted"] == copy.count() == 2000
+    assert len(copy.inputFiles()) < 64
