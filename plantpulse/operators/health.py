@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.columns import exact, exact_mean, half_up_ratio, round_half_up, ts_lit, utc_day
 from plantpulse.functions.vocab import KEEP_PLAN, SIGNALS, Signal, is_open_order
-from plantpulse.sources.tables import current_orders, registry
+from plantpulse.sources.tables import current_orders, distinct_readings, registry
 
 BASELINE_GAP = timedelta(days=10)
 RECENT_SPAN = timedelta(hours=6)
@@ -27,11 +27,11 @@ DOMINANCE_FLOOR = 0.15
 def daily_readings(readings: DataFrame, signals: tuple[Signal, ...] = SIGNALS) -> DataFrame:
     """Mean of each signal per asset and UTC day, rounded per signal.
 
-    Identical rows count once.  The de-duplication shuffles rows by all their
-    columns, which spreads a hot asset evenly; the daily aggregate then combines
+    Identical rows count once.  The de-duplication shuffles rows by asset and
+    time, which spreads a hot asset evenly; the daily aggregate then combines
     map-side, so only one partial row per asset-day and task crosses the network.
     """
-    return daily_means(readings.dropDuplicates(), signals)
+    return daily_means(distinct_readings(readings), signals)
 
 
 def daily_means(distinct: DataFrame, signals: tuple[Signal, ...] = SIGNALS) -> DataFrame:
@@ -52,11 +52,9 @@ def _windows(readings: DataFrame, assets: DataFrame, signals, gap: timedelta, sp
     in_base = F.col("ts") < base_cut
     in_recent = F.col("ts") >= recent_cut
     # Rows between the two windows are never used: drop them before the
-    # de-duplicating shuffle.
+    # de-duplicating shuffle.  ``ends`` has one row per registered asset.
     used = (
-        known.join(ends, "asset_id")
-        .where(in_base | in_recent)
-        .dropDuplicates()
+        distinct_readings(known.join(F.broadcast(ends), "asset_id").where(in_base | in_recent))
         .withColumn("_base", in_base)
         .withColumn("_recent", in_recent)
     )

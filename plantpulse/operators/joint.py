@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.vocab import SIGNAL_NAMES
 from plantpulse.operators.monitoring import usable
-from plantpulse.sources.tables import registry_ids
+from plantpulse.sources.tables import distinct_readings, registry_ids
 
 #: Standard deviations within which a signal alone looks normal.
 ALONE = 3.0
@@ -76,7 +76,7 @@ def joint_anomalies(readings: DataFrame, assets: DataFrame) -> DataFrame:
     Readings that lack a usable value of any signal, and assets with under
     ``LEAST_READINGS`` typical ones, aren't judged; identical readings count once.
     """
-    rows = readings.join(registry_ids(assets), "asset_id", "left_semi").dropDuplicates()
+    rows = distinct_readings(readings.join(registry_ids(assets), "asset_id", "left_semi"))
     for s in SIGNAL_NAMES:
         rows = rows.where(usable(s))
     rows = rows.select("asset_id", "ts", *SIGNAL_NAMES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, exact, ts_lit, utc_day
 from plantpulse.functions.vocab import CLOSED_ORDER, SIGNALS, Signal
 from plantpulse.operators.health import BASELINE_GAP, signal_deviations
-from plantpulse.sources.tables import current_orders, not_in, registry_ids
+from plantpulse.sources.tables import current_orders, distinct_readings, not_in, registry_ids
 
 #: What a sensor reports when it can't measure.
 ERROR_CODE = -9999.0
@@ -73,7 +73,7 @@ def sensor_faults(readings: DataFrame, assets: DataFrame, signals: tuple[Signal,
     with very many readings is spread over many tasks.
     """
     ids = registry_ids(assets)
-    rows = readings.join(ids, "asset_id", "left_semi").dropDuplicates().withColumn("day", utc_day("ts")).withColumn("at", F.unix_micros("ts"))
+    rows = distinct_readings(readings.join(ids, "asset_id", "left_semi")).withColumn("day", utc_day("ts")).withColumn("at", F.unix_micros("ts"))
     before = Window.partitionBy("asset_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({f"gap_{s.name}": F.when(usable(s.name), F.col("at") - F.last(F.when(usable(s.name), F.col("at")), True).over(before)) for s in signals})
 
@@ -105,7 +105,7 @@ def deviation_episodes(readings: DataFrame, assets: DataFrame, signals: tuple[Si
     """
     known = readings.join(registry_ids(assets), "asset_id", "left_semi")
     ends = known.groupBy("asset_id").agg((F.unix_micros(F.max("ts")) - int(BASELINE_GAP.total_seconds() * 1e6)).alias("cut"))
-    rows = known.dropDuplicates().join(ends, "asset_id").withColumn("at", F.unix_micros("ts"))
+    rows = distinct_readings(known).join(ends, "asset_id").withColumn("at", F.unix_micros("ts"))
     old = F.col("at") < F.col("cut")
 
     def sums(s: Signal) -> Column:

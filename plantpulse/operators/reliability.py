@@ -15,7 +15,7 @@ from plantpulse.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, exact,
 from plantpulse.functions.vocab import SIGNALS, Signal
 from plantpulse.operators.health import BASELINE_GAP
 from plantpulse.operators.monitoring import OFF_FROM, SLOT_MICROS, usable
-from plantpulse.sources.tables import current_orders, registry_ids
+from plantpulse.sources.tables import current_orders, distinct_readings, registry_ids
 
 #: Days whose means give a signal's trend, the fewest of them that do, and how far ahead it is drawn.
 TREND_DAYS, TREND_LEAST, TREND_AHEAD = 10, 3, 30
@@ -70,7 +70,7 @@ def signal_days(readings: DataFrame, assets: DataFrame, signals: tuple[Signal, .
         return F.struct(F.lit(s.name).alias("signal"), F.lit(s.sensitivity).alias("sensitivity"), F.sum(value).alias("total"), F.count(value).alias("n"),
                         F.sum(F.when(old, value)).alias("old_total"), F.count(F.when(old, value)).alias("old_n"))
 
-    days = known.dropDuplicates().join(ends, "asset_id").groupBy("asset_id", utc_day("ts").alias("day")).agg(
+    days = distinct_readings(known).join(ends, "asset_id").groupBy("asset_id", utc_day("ts").alias("day")).agg(
         utc_day(F.max("_end")).alias("last_day"), F.array(*map(sums, signals)).alias("s"))
     return days.select("asset_id", "day", "last_day", F.inline("s"))
 
@@ -115,7 +115,7 @@ def repair_effect(orders: DataFrame, readings: DataFrame, assets: DataFrame, sig
     slot = lambda at: F.floor(at / F.lit(SLOT_MICROS))
     windows = windows.withColumn("slot", F.explode(F.sequence(slot(F.col("start")), slot(F.col("end") - 1))))
     rows = readings.withColumn("at", F.unix_micros("ts")).withColumn("slot", slot(F.col("at")))
-    rows = rows.join(windows.select("asset_id", "slot").distinct(), ["asset_id", "slot"], "left_semi").dropDuplicates()
+    rows = distinct_readings(rows.join(windows.select("asset_id", "slot").distinct(), ["asset_id", "slot"], "left_semi"))
     mean = lambda s, side: exact_mean(F.when(side & usable(s.name), F.col(s.name))).cast("double")
     means = windows.join(rows, ["asset_id", "slot"]).where("at >= start and at < end").groupBy("order_id").agg(*[
         F.struct(mean(s, ~F.col("after")).alias("before"), mean(s, F.col("after")).alias("after")).alias(s.name) for s in signals])

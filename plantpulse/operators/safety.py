@@ -15,7 +15,7 @@ from plantpulse.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, rounde
 from plantpulse.functions.ordering import positions_within
 from plantpulse.functions.vocab import ACTIVE_PERMIT
 from plantpulse.operators.views import open_locks
-from plantpulse.sources.tables import current_orders, current_permits
+from plantpulse.sources.tables import current_orders, current_permits, distinct_readings
 
 TRAIL_SLICE = 100_000  # uses of one padlock handled by one task when carrying the running maximum
 
@@ -124,7 +124,7 @@ def running_while_locked(lockouts: DataFrame, permits: DataFrame, orders: DataFr
     """
     runs = F.coalesce((F.col("current") > 0) & (F.col("current") < float("inf")), F.lit(False))
     day = lambda at: F.floor(at / F.lit(MICROS_PER_DAY))
-    rows = readings.dropDuplicates().select("asset_id", F.unix_micros("ts").alias("at"), F.when(runs, F.col("current")).alias("amps")).where(
+    rows = distinct_readings(readings).select("asset_id", F.unix_micros("ts").alias("at"), F.when(runs, F.col("current")).alias("amps")).where(
         "at is not null").withColumn("day", day(F.col("at")))
     first, last = (readings.agg(F.unix_micros(f("ts"))).scalar() for f in (F.min, F.max))
     locks = (

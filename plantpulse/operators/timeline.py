@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.columns import exact, utc_day
 from plantpulse.functions.vocab import SIGNALS, is_open_order
 from plantpulse.operators.health import BASELINE_GAP, RECENT_SPAN, kpi_rows, score_health, with_deviations
-from plantpulse.sources.tables import current_orders, registry
+from plantpulse.sources.tables import current_orders, distinct_readings, registry
 
 MEAN = "decimal(32,14)"
 
@@ -58,9 +58,9 @@ def health_windows(readings: DataFrame, assets: DataFrame, days: Days) -> DataFr
         back = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(span.total_seconds()))
         return F.size(F.filter("_ends", lambda end: end.isNull() | (end - back <= F.col("ts"))))
 
-    rows = known.join(ends, "asset_id").withColumns({"_old": F.greatest("_seen", first_over(BASELINE_GAP)), "_stale": first_over(RECENT_SPAN)})
+    rows = known.join(F.broadcast(ends), "asset_id").withColumns({"_old": F.greatest("_seen", first_over(BASELINE_GAP)), "_stale": first_over(RECENT_SPAN)})
     # Rows that are in neither window on any day are dropped before the de-duplicating shuffle.
-    rows = rows.where((F.col("_old") < days.count) | (F.col("_stale") > F.col("_seen"))).drop("_ends").dropDuplicates()
+    rows = distinct_readings(rows.where((F.col("_old") < days.count) | (F.col("_stale") > F.col("_seen"))).drop("_ends"))
     change = lambda at, base, recent: F.struct(at.alias("at"), F.lit(base).alias("base"), F.lit(recent).alias("recent"))
     recent = F.col("_stale") > F.col("_seen")
     changes = F.array(change(F.col("_old"), 1, 0), F.when(recent, change(F.col("_seen"), 0, 1)), F.when(recent, change(F.col("_stale"), 0, -1)))
