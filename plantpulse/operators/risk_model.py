@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.columns import utc_day
 from plantpulse.functions.vocab import SIGNAL_NAMES
+from plantpulse.session import checkpoint_root
 from plantpulse.sources.tables import current_orders
 
 FEATURES = [f"drift_{s}" for s in SIGNAL_NAMES]
@@ -77,7 +78,9 @@ def auc(model: LogisticRegressionModel, rows: DataFrame) -> float:
 
 def learned_failure_risk(daily: DataFrame, orders: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Model-predicted 30-day failure probability per asset on its latest day."""
-    ex = examples(daily, orders, horizon_days)
+    checkpoint_root(daily.sparkSession)
+    # Training and scoring read the daily series many times; it is small, but making it shuffles all readings.
+    ex = examples(daily.checkpoint(eager=True), orders, horizon_days)
     model = fit(ex)
     latest = ex.groupBy("asset_id").agg(F.max("day").alias("day"))
     return score(model, ex.join(latest, ["asset_id", "day"], "left_semi")).select(

@@ -57,3 +57,12 @@ def test_equal_readings_count_once_and_are_held_only_after_the_shuffle(spark):
     for job in (health.daily_readings(df), health.deviations_wide(df, spark.createDataFrame([("A1",)], "asset_id string"))):
         plan = job._jdf.queryExecution().optimizedPlan().toString()
         assert "Aggregate [asset_id#" not in "".join(line for line in plan.splitlines() if "received_at" in line)
+
+
+def test_a_risk_model_makes_the_daily_series_once(spark):
+    orders = spark.createDataFrame([], schemas.WORK_ORDERS).unionByName(spark.createDataFrame([
+        (1, "WO-1", "A1", "S", "CORRECTIVE", "P1", "OPEN", "MANUAL", "t", None, 1, None, START + timedelta(days=50), None, None, None, None, 1, START)],
+        schemas.WORK_ORDERS))
+    daily, made = counted(health.daily_readings(readings(spark, 40)))
+    assert learned_failure_risk(daily, orders).count() == 1
+    assert made.value == 40
