@@ -61,7 +61,10 @@ def refresh_pass(readings: DataFrame, assets: DataFrame, orders: DataFrame, stor
                  serving: TableStore | None, as_of: datetime) -> PassReport:
     """Recompute, upsert and publish the three derived tables from one input snapshot."""
     report = PassReport()
-    commit_and_publish(store, serving, "daily_readings", health.daily_readings(readings), report)
+    checkpoint_root(store.spark)
+    # A merge reads its source several times: the daily means are made once, from one shuffle of the readings.
+    daily = health.daily_readings(readings).checkpoint(eager=True)
+    commit_and_publish(store, serving, "daily_readings", daily, report)
     # The pass's own health rows feed the KPIs; materialize them once so the
     # upsert and the KPI aggregate read the same rows without recomputing them.
     h = health.asset_health(readings, assets, orders, updated_at=as_of).checkpoint(eager=True)

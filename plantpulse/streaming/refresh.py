@@ -25,6 +25,7 @@ from plantpulse.plans.store import TableStore, path_exists
 from plantpulse.session import checkpoint_root
 from plantpulse.sources import schemas
 from plantpulse.sources.ingest import READING_COLS
+from plantpulse.sources.tables import distinct_readings
 from plantpulse.streaming.common import guarded, run_until_done, start
 from plantpulse.streaming.readings import _append_batch
 
@@ -54,7 +55,7 @@ class ContinuousRefresh:
         if new is not None:
             touched = new.select("asset_id", "day").distinct()
             fresh_daily = health.daily_readings(
-                raw.withColumn("day", utc_day("ts")).join(touched, ["asset_id", "day"], "left_semi").select(*READING_COLS))
+                raw.withColumn("day", utc_day("ts")).join(touched, ["asset_id", "day"], "left_semi").select(*READING_COLS)).checkpoint(eager=True)
             commit_and_publish(self.store, self.serving, "daily_readings", fresh_daily, report)
             touched_assets = new.select("asset_id").distinct()
         else:
@@ -89,7 +90,7 @@ class ContinuousRefresh:
         changed = None
         if "changed_order" in batch.columns:
             changed, batch = batch.where("changed_order is not null"), batch.where("changed_order is null")
-        rows = batch.select(*READING_COLS).dropDuplicates().withColumn("day", utc_day("ts"))
+        rows = distinct_readings(batch.select(*READING_COLS)).withColumn("day", utc_day("ts"))
         rows = rows.checkpoint(eager=True)
         keys = rows.select("asset_id", "day").distinct()
         if changed is not None:

@@ -66,3 +66,11 @@ def test_a_risk_model_makes_the_daily_series_once(spark):
     daily, made = counted(health.daily_readings(readings(spark, 40)))
     assert learned_failure_risk(daily, orders).count() == 1
     assert made.value == 40
+
+
+def test_a_refresh_pass_makes_the_daily_series_once(spark, tmp_path, monkeypatch):
+    made = count_daily(monkeypatch)
+    assets, orders = spark.createDataFrame([], schemas.ASSETS), spark.createDataFrame([], schemas.WORK_ORDERS)
+    report = refresh_pass(readings(spark), assets, orders, TableStore(spark, str(tmp_path)), None, START)
+    assert report.tables["daily_readings"].count() == 3
+    assert [n.value for n in made] == [3]
