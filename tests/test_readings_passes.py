@@ -74,3 +74,11 @@ def test_a_refresh_pass_makes_the_daily_series_once(spark, tmp_path, monkeypatch
     report = refresh_pass(readings(spark), assets, orders, TableStore(spark, str(tmp_path)), None, START)
     assert report.tables["daily_readings"].count() == 3
     assert [n.value for n in made] == [3]
+
+
+def test_a_micro_batch_makes_the_means_it_revises_once(spark, tmp_path, monkeypatch):
+    made = count_daily(monkeypatch)
+    store = TableStore(spark, f"{tmp_path}/tables")
+    live.daily_batch(spark, readings(spark), str(tmp_path), store)
+    assert store.current("daily_readings").count() == 3
+    assert [n.value for n in made] == [3]
